@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from factorlab.operators import cluster as C
 from factorlab.operators.stats import column_stats
+from factorlab.plans import sql as _q
 from factorlab.plans.common import models, table, write_and_read
 from factorlab.plans.ingest import point_table
 from factorlab.session import run_dir
@@ -118,3 +119,74 @@ def factor_column_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     u = seg_vectors(spark, data_dir, "user").select(F.lit("user").alias("side"), "features")
     i = seg_vectors(spark, data_dir, "item").select(F.lit("item").alias("side"), "features")
     return column_stats(u.unionByName(i), by=["side"]).select("side", "dim", "mean", "variance")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, input tables as views) for the jobs above
+# ---------------------------------------------------------------------------
+
+
+def _centers_of(name: str) -> str:
+    return f"(SELECT centers FROM center_lists WHERE model_name = '{name}')"
+
+
+_ASSIGNED_POINTS = f"""
+assigned AS (
+  SELECT point_id, {_q.nearest("features", _centers_of("pts"))} AS b FROM points
+)"""
+
+ASSIGN_ONE_SQL = _q.with_ctes(_q.LATEST_CENTERS, body=f"""
+SELECT model_name, version, b.c AS cluster, b.d AS sq_dist FROM (
+  SELECT model_name, version, {_q.nearest("[0.0, 0.0, 0.0, 0.0, 0.0, 0.0, 0.0, 0.0]::DOUBLE[]", "centers")} AS b
+  FROM center_lists WHERE model_name = 'pts')""")
+
+ASSIGN_POINTS_SQL = _q.with_ctes(_q.LATEST_CENTERS, _q.JUDGED_POINT_LINES, _ASSIGNED_POINTS,
+                                 body="SELECT point_id, b.c AS cluster FROM assigned")
+
+POINT_CLUSTER_SIZES_SQL = _q.with_ctes(_q.LATEST_CENTERS, _q.JUDGED_POINT_LINES, _ASSIGNED_POINTS,
+                                       body="SELECT b.c AS cluster, count(*) AS size FROM assigned GROUP BY 1")
+
+POINT_COST_SQL = _q.with_ctes(_q.LATEST_CENTERS, _q.JUDGED_POINT_LINES, _ASSIGNED_POINTS, body="""
+SELECT 'pts' AS model_name, (SELECT version FROM km_latest WHERE model_name = 'pts') AS version,
+       count(*) AS points, sum(b.d) AS cost FROM assigned""")
+
+POINT_REPRESENTATIVES_SQL = _q.with_ctes(_q.LATEST_CENTERS, _q.JUDGED_POINT_LINES, _ASSIGNED_POINTS, body="""
+SELECT cluster, CAST(rank AS INTEGER) AS rank, point_id, sq_dist FROM (
+  SELECT b.c AS cluster, point_id, b.d AS sq_dist,
+         row_number() OVER (PARTITION BY b.c ORDER BY b.d, point_id) AS rank FROM assigned)
+WHERE rank <= 20""")
+
+_SEG_USERS_ASSIGNED = f"""
+seg_user_assigned AS (
+  SELECT id AS user_id, {_q.nearest("features", _centers_of("seg_users"))} AS b
+  FROM latest_users WHERE model_name = 'seg'
+)"""
+
+ASSIGN_FACTORS_WITH_DISTANCE_SQL = _q.with_ctes(_q.LATEST_FACTORS, _q.LATEST_CENTERS, _SEG_USERS_ASSIGNED,
+                                                body="SELECT user_id, b.c AS cluster, b.d AS sq_dist FROM seg_user_assigned")
+
+SEGMENT_COSTS_SQL = _q.with_ctes(_q.LATEST_FACTORS, _q.LATEST_CENTERS, body=f"""
+SELECT 'items' AS vectors, 'seg_items' AS centers, count(*) AS row_count,
+       sum(({_q.nearest("features", _centers_of("seg_items"))}).d) AS cost
+FROM latest_items WHERE model_name = 'seg'
+UNION ALL
+SELECT 'users', 'seg_items', count(*), sum(({_q.nearest("features", _centers_of("seg_items"))}).d)
+FROM latest_users WHERE model_name = 'seg'
+UNION ALL
+SELECT 'users', 'seg_users', count(*), sum(({_q.nearest("features", _centers_of("seg_users"))}).d)
+FROM latest_users WHERE model_name = 'seg'""")
+
+CLUSTER_MEMBERS_SQL = _q.with_ctes(_q.LATEST_FACTORS, _q.LATEST_CENTERS, _SEG_USERS_ASSIGNED, body="""
+SELECT a.b.c AS cluster, m.user_id, m.age, m.gender, m.occupation, m.zip, a.b.d AS sq_dist
+FROM members m JOIN seg_user_assigned a USING (user_id)""")
+
+FACTOR_COLUMN_STATS_SQL = _q.with_ctes(_q.LATEST_FACTORS, """
+cells AS (
+  SELECT 'user' AS side, generate_subscripts(features, 1) - 1 AS dim, unnest(features) AS v
+  FROM latest_users WHERE model_name = 'seg'
+  UNION ALL
+  SELECT 'item', generate_subscripts(features, 1) - 1, unnest(features)
+  FROM latest_items WHERE model_name = 'seg'
+)""", body="""
+SELECT side, CAST(dim AS INTEGER) AS dim, avg(v) AS mean, coalesce(var_samp(v), 0.0) AS variance
+FROM cells GROUP BY side, dim""")

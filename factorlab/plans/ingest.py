@@ -6,6 +6,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from factorlab.plans import sql as _q
 from factorlab.operators.ratings import judge_ratings
 from factorlab.plans.common import table, write_and_read
 from factorlab.session import job_dir, path_exists, run_dir
@@ -113,3 +114,44 @@ def read_vector_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
 def first_title_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog record with the smallest item id, unchanged."""
     return table(spark, data_dir, "titles").orderBy("item_id").limit(1)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, input tables as views) for the jobs above
+# ---------------------------------------------------------------------------
+
+CLEAN_RATINGS_SQL = _q.with_ctes(_q.CLEAN_RATINGS, body="SELECT * FROM clean")
+
+READ_RATING_LINES_SQL = _q.with_ctes(_q.JUDGED_RATING_LINES, body="""
+SELECT line_id, file, CAST(CAST(u_tok AS INTEGER) AS BIGINT) AS user_id,
+       CAST(CAST(i_tok AS INTEGER) AS BIGINT) AS item_id, CAST(r_tok AS DOUBLE) AS rating
+FROM judged_lines WHERE reason IS NULL""")
+
+READ_PAIR_LINES_SQL = _q.with_ctes(_q.JUDGED_RATING_LINES, body="""
+SELECT line_id, file, CAST(CAST(u_tok AS INTEGER) AS BIGINT) AS user_id,
+       CAST(CAST(i_tok AS INTEGER) AS BIGINT) AS item_id
+FROM judged_lines WHERE pair_reason IS NULL""")
+
+RATING_FILE_INGEST_SQL = _q.with_ctes(_q.JUDGED_RATING_LINES, body="""
+SELECT file, count(*) AS lines, count(*) FILTER (WHERE reason IS NULL) AS accepted,
+       count(reason) AS rejected,
+       count(*) FILTER (WHERE reason = 'blank') AS blank,
+       count(*) FILTER (WHERE reason = 'too_few_fields') AS too_few_fields,
+       count(*) FILTER (WHERE reason = 'bad_id') AS bad_id,
+       count(*) FILTER (WHERE reason = 'bad_rating') AS bad_rating
+FROM judged_lines GROUP BY file""")
+
+READ_VECTOR_LINES_SQL = _q.with_ctes(_q.JUDGED_POINT_LINES, body="SELECT point_id, features FROM points")
+
+POINT_FILE_INGEST_SQL = _q.with_ctes(_q.JUDGED_POINT_LINES, body="""
+SELECT status, count(*) AS row_count, count(DISTINCT point_id) AS points FROM judged_points GROUP BY status""")
+
+READ_VECTOR_PREFIX_SQL = f"""
+WITH t AS (SELECT point_id, regexp_replace(line, ' +$', '') AS body FROM point_lines),
+s AS (SELECT point_id, body, string_split(body, ' ') AS toks FROM t)
+SELECT point_id, list_transform(toks[1:3], lambda x: CAST(x AS DOUBLE)) AS features
+FROM s
+WHERE body <> '' AND len(toks) >= 3
+  AND len(list_filter(toks[1:3], lambda x: NOT {_q.is_decimal("x")})) = 0"""
+
+FIRST_TITLE_PREVIEW_SQL = "SELECT * FROM titles ORDER BY item_id LIMIT 1"

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from factorlab.plans import sql as _q
 from factorlab.operators import splits as S
 from factorlab.plans.common import usable_ratings, write_and_read
 from factorlab.session import run_dir
@@ -67,3 +68,44 @@ def holdout_split_files(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = sets.groupBy("set_name").agg(F.count(F.lit(1)).alias("row_count"))
     parts = F.split("set_name", r"\.")
     return counts.select(F.get(parts, 0).alias("split"), F.get(parts, 1).alias("subset"), "row_count")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, input tables as views) for the jobs above
+# ---------------------------------------------------------------------------
+
+_HISTORY_ORDER = "loaded_at, user_id, item_id, rated_at NULLS FIRST, rating"
+_USER_ORDER = "loaded_at, item_id, rated_at NULLS FIRST, rating"
+
+KFOLD_ASSIGN_SQL = _q.with_ctes(_q.CLEAN_RATINGS, body=f"""
+SELECT user_id, item_id, rating, rated_at, loaded_at,
+       CAST(floor((row_number() OVER (ORDER BY {_HISTORY_ORDER}) - 1) * 5 / count(*) OVER ()) + 1 AS INTEGER) AS fold
+FROM clean""")
+
+HOLDOUT_ASSIGN_SQL = _q.with_ctes(_q.CLEAN_RATINGS, body=f"""
+SELECT *, row_in_user BETWEEN 1 AND 10 AS is_test FROM (
+  SELECT user_id, item_id, rating, rated_at, loaded_at,
+         CAST(row_number() OVER (PARTITION BY user_id ORDER BY {_USER_ORDER}) AS INTEGER) AS row_in_user
+  FROM clean)""")
+
+HOLDOUT_CAPPED_SQL = _q.with_ctes(_q.CLEAN_RATINGS, body=f"""
+SELECT user_id, item_id, rating, rated_at, loaded_at,
+       coalesce(cand AND row_number() OVER (PARTITION BY cand ORDER BY {_HISTORY_ORDER}) <= 1000, false) AS is_test
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY {_USER_ORDER}) BETWEEN 11 AND 20 AS cand
+  FROM clean)""")
+
+KFOLD_SPLIT_FILES_SQL = _q.with_ctes(_q.CLEAN_RATINGS, body=f"""
+SELECT fold, subset, row_count FROM (
+  SELECT fold, count(*) AS t, sum(count(*)) OVER () AS n FROM (
+    SELECT CAST(floor((row_number() OVER (ORDER BY {_HISTORY_ORDER}) - 1) * 5 / count(*) OVER ()) + 1 AS INTEGER) AS fold
+    FROM clean) GROUP BY fold)
+CROSS JOIN LATERAL (VALUES ('base', CAST(n - t AS BIGINT)), ('test', CAST(t AS BIGINT))) v(subset, row_count)""")
+
+HOLDOUT_SPLIT_FILES_SQL = _q.with_ctes(_q.CLEAN_RATINGS, f"""
+numbered AS (
+  SELECT row_number() OVER (PARTITION BY user_id ORDER BY {_USER_ORDER}) AS r FROM clean)""", body="""
+SELECT 'ua' AS split, CASE WHEN r BETWEEN 1 AND 10 THEN 'test' ELSE 'base' END AS subset, count(*) AS row_count
+FROM numbered GROUP BY ALL
+UNION ALL
+SELECT 'ub', CASE WHEN r BETWEEN 11 AND 20 THEN 'test' ELSE 'base' END, count(*) FROM numbered GROUP BY ALL""")
