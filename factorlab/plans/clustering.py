@@ -11,7 +11,6 @@ from factorlab.plans import sql as _q
 from factorlab.plans.common import models, table, write_and_read
 from factorlab.plans.ingest import point_table
 from factorlab.session import run_dir
-from factorlab.sources.models import load_centers
 
 POINTS_MODEL = "pts"
 SEG = "seg"
@@ -20,7 +19,7 @@ SEG_ITEMS = "seg_items"
 
 
 def _centers(spark: SparkSession, data_dir: str, name: str):
-    return load_centers(spark, models(spark, data_dir).centers, name)
+    return models(spark, data_dir).load_centers(name)
 
 
 def assign_one(spark: SparkSession, data_dir: str, model: str = POINTS_MODEL, vector: list[float] | None = None) -> DataFrame:

@@ -17,8 +17,15 @@ def usable_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_ratings(read_table(spark, data_dir, "ratings"))
 
 
+_MODELS: dict[tuple[str, str], ModelTables] = {}
+
+
 def models(spark: SparkSession, data_dir: str) -> ModelTables:
-    return ModelTables(spark, data_dir)
+    """The saved-model tables of ``data_dir``; the catalog is resolved once per application."""
+    key = (spark.sparkContext.applicationId, data_dir)
+    if key not in _MODELS:
+        _MODELS[key] = ModelTables(spark, data_dir)
+    return _MODELS[key]
 
 
 def write_and_read(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:

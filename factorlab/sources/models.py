@@ -136,22 +136,77 @@ def load_centers(spark: SparkSession, centers: DataFrame, model_name: str) -> tu
     return rows[0]["version"], [(r["cluster"], list(r["center"])) for r in rows]
 
 
+# Most model names a catalog may list before it is refused (it is brought to the driver).
+MAX_MODELS = 100_000
+
+CATALOG_SCHEMA = (
+    "model_name string, kind string, version int, users bigint, items bigint, "
+    "centers bigint, width int, saved_at timestamp"
+)
+
+
+def _version_filter(pairs: list[tuple[str, int]]):
+    """Predicate selecting the given (model_name, version) pairs; pushed down to the scan."""
+    if not pairs:
+        return F.lit(False)
+    cond = None
+    for name, version in pairs:
+        c = (F.col("model_name") == F.lit(name)) & (F.col("version") == F.lit(int(version)))
+        cond = c if cond is None else cond | c
+    return cond
+
+
 class ModelTables:
-    """The three saved-model tables of an input folder."""
+    """The three saved-model tables of an input folder, resolved through one catalog.
+
+    The catalog (one row per model name) is computed once and kept on the
+    driver; reading a model's latest version is then a filter on name and
+    version that reaches the Parquet scan.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str):
+        self.spark = spark
         self.user_factors = read_table(spark, data_dir, "user_factors")
         self.item_factors = read_table(spark, data_dir, "item_factors")
         self.centers = read_table(spark, data_dir, "saved_centers")
+        self._rows = None
+
+    def catalog_rows(self) -> list:
+        if self._rows is None:
+            cat = model_catalog(self.user_factors, self.item_factors, self.centers)
+            rows = cat.limit(MAX_MODELS + 1).collect()
+            if len(rows) > MAX_MODELS:
+                raise ValueError(f"more than {MAX_MODELS} saved model names")
+            self._rows = rows
+        return self._rows
 
     def catalog(self) -> DataFrame:
-        return model_catalog(self.user_factors, self.item_factors, self.centers)
+        return self.spark.createDataFrame([tuple(r) for r in self.catalog_rows()], CATALOG_SCHEMA)
+
+    def latest(self, kind: str, model_name: str | None = None) -> list[tuple[str, int]]:
+        return [
+            (r["model_name"], r["version"])
+            for r in self.catalog_rows()
+            if r["kind"] == kind and r["version"] is not None and (model_name is None or r["model_name"] == model_name)
+        ]
 
     def factors(self, side: str, model_name: str | None = None) -> DataFrame:
-        return latest_factors(self.user_factors, self.item_factors, side, model_name)
+        """Latest-version factors: ``model_name, version, id, features`` (double)."""
+        table, id_col = (self.user_factors, "user_id") if side == "user" else (self.item_factors, "item_id")
+        rows = table.where(_version_filter(self.latest(ALS, model_name)))
+        return rows.select("model_name", "version", F.col(id_col).alias("id"), widen("features").alias("features"))
 
     def latest_centers(self, model_name: str | None = None) -> DataFrame:
-        return latest_centers(self.centers, model_name)
+        """Latest-version centers: ``model_name, version, cluster, center``."""
+        rows = self.centers.where(_version_filter(self.latest(KMEANS, model_name)))
+        return rows.select("model_name", "version", "cluster", widen("center").alias("center"))
+
+    def load_centers(self, model_name: str) -> tuple[int, list[tuple[int, list[float]]]]:
+        """Version and centers of one k-means model, on the driver (k rows)."""
+        rows = self.latest_centers(model_name).orderBy("cluster").collect()
+        if not rows:
+            raise KeyError(f"no k-means model named {model_name!r}")
+        return rows[0]["version"], [(r["cluster"], list(r["center"])) for r in rows]
 
 
 def _name_folder(name: str) -> str:

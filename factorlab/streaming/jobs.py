@@ -11,7 +11,7 @@ from factorlab.plans.common import models
 from factorlab.plans.service import validation_inputs
 from factorlab.session import job_dir
 from factorlab.sources import lines as L
-from factorlab.sources.models import centers_array, load_centers
+from factorlab.sources.models import centers_array
 from factorlab.sources.tables import read_table, table_path
 from factorlab.streaming.common import read_parquet_stream, run_all, to_table
 
@@ -48,7 +48,7 @@ def point_stream_assign(spark: SparkSession, data_dir: str, source: str | None =
     """
     src = source or table_path(data_dir, "point_lines")
     schema = read_table(spark, data_dir, "point_lines").schema if source is None else spark.read.parquet(src).schema
-    version, centers = load_centers(spark, models(spark, data_dir).centers, model)
+    version, centers = models(spark, data_dir).load_centers(model)
     state = job_dir(spark, "point_stream_assign", src, model, str(version))
     judged = L.judge_vector_lines(read_parquet_stream(spark, src, schema), width=len(centers[0][1]))
     valid = judged.where(F.col("status") == "ok").select("point_id", "features")
