@@ -30,8 +30,9 @@ def is_finite_decimal(token: Column) -> Column:
 
 def strip_trailing(line: Column, chars: str) -> Column:
     """Remove any run of the given characters at the end of the line."""
-    return F.regexp_replace(line, f"[{chars}]+$", "")
+    return F.rtrim(line, F.lit(chars))
 
 
 def trim_spaces(token: Column) -> Column:
-    return F.regexp_replace(F.regexp_replace(token, "^ +", ""), " +$", "")
+    """Remove leading and trailing spaces (only spaces, not tabs)."""
+    return F.trim(token)

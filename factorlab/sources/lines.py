@@ -19,9 +19,19 @@ RATING_REASONS = ("blank", "too_few_fields", "bad_id", "bad_rating")
 VECTOR_STATUSES = ("ok", "blank", "bad_token", "bad_width")
 
 
-def _rating_fields(line: Column) -> tuple[Column, Column]:
-    body = strip_trailing(line, "\r\t ")
-    return body, F.split(body, "\t", -1)
+def _rating_tokens(lines: DataFrame, line_col: str) -> DataFrame:
+    """Stage 1: the line without trailing whitespace, split on tabs, with trimmed tokens."""
+    body = strip_trailing(F.col(line_col), "\r\t ")
+    staged = lines.select("*", body.alias("_body"))
+    staged = staged.select("*", F.split("_body", "\t", -1).alias("_fields"))
+    return staged.select(
+        "*",
+        F.size("_fields").alias("_n"),
+        *[trim_spaces(F.get(F.col("_fields"), i)).alias(name) for i, name in enumerate(("_u", "_i", "_r", "_t"))],
+    )
+
+
+_STAGING = ["_body", "_fields", "_n", "_u", "_i", "_r", "_t", "_ok"]
 
 
 def judge_rating_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -30,29 +40,25 @@ def judge_rating_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     Trailing carriage returns, tabs and spaces are removed and the rest is split
     on tabs. The first failing check names the reason; fields after the third are
     ignored except that a decimal-integer fourth field is read as epoch seconds.
+    Each stage is its own projection, so the parsing runs once per line.
     """
-    body, fields = _rating_fields(F.col(line_col))
-    user_tok = trim_spaces(F.get(fields, 0))
-    item_tok = trim_spaces(F.get(fields, 1))
-    rating_tok = trim_spaces(F.get(fields, 2))
-    time_tok = trim_spaces(F.get(fields, 3))
-    n = F.size(fields)
+    t = _rating_tokens(lines, line_col)
     reason = (
-        F.when(F.length(body) == 0, F.lit("blank"))
-        .when(n < 3, F.lit("too_few_fields"))
-        .when(~(is_int32(user_tok) & is_int32(item_tok)), F.lit("bad_id"))
-        .when(~is_finite_decimal(rating_tok), F.lit("bad_rating"))
+        F.when(F.length("_body") == 0, F.lit("blank"))
+        .when(F.col("_n") < 3, F.lit("too_few_fields"))
+        .when(~(is_int32(F.col("_u")) & is_int32(F.col("_i"))), F.lit("bad_id"))
+        .when(~is_finite_decimal(F.col("_r")), F.lit("bad_rating"))
     )
-    ok = reason.isNull()
-    epoch = F.when(time_tok.rlike(r"^[+-]?[0-9]+$"), time_tok.try_cast("bigint"))
-    return lines.select(
+    judged = t.select("*", reason.alias("reason")).select("*", F.col("reason").isNull().alias("_ok"))
+    ok = F.col("_ok")
+    epoch = F.when(F.col("_t").rlike(r"^[+-]?[0-9]+$"), F.col("_t").try_cast("bigint"))
+    return judged.select(
         "*",
-        reason.alias("reason"),
-        F.when(ok, user_tok.cast("int").cast("bigint")).alias("user_id"),
-        F.when(ok, item_tok.cast("int").cast("bigint")).alias("item_id"),
-        F.when(ok, rating_tok.cast("double")).alias("rating"),
-        F.when(ok & (n >= 4), F.timestamp_seconds(epoch)).alias("rated_at"),
-    )
+        F.when(ok, F.col("_u").cast("int").cast("bigint")).alias("user_id"),
+        F.when(ok, F.col("_i").cast("int").cast("bigint")).alias("item_id"),
+        F.when(ok, F.col("_r").cast("double")).alias("rating"),
+        F.when(ok & (F.col("_n") >= 4), F.timestamp_seconds(epoch)).alias("rated_at"),
+    ).drop(*_STAGING)
 
 
 def read_rating_lines(lines: DataFrame) -> DataFrame:
@@ -63,21 +69,19 @@ def read_rating_lines(lines: DataFrame) -> DataFrame:
 
 def judge_pair_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Add ``reason``, ``user_id`` and ``item_id``; the third and later fields are never examined."""
-    body, fields = _rating_fields(F.col(line_col))
-    user_tok = trim_spaces(F.get(fields, 0))
-    item_tok = trim_spaces(F.get(fields, 1))
+    t = _rating_tokens(lines, line_col)
     reason = (
-        F.when(F.length(body) == 0, F.lit("blank"))
-        .when(F.size(fields) < 2, F.lit("too_few_fields"))
-        .when(~(is_int32(user_tok) & is_int32(item_tok)), F.lit("bad_id"))
+        F.when(F.length("_body") == 0, F.lit("blank"))
+        .when(F.col("_n") < 2, F.lit("too_few_fields"))
+        .when(~(is_int32(F.col("_u")) & is_int32(F.col("_i"))), F.lit("bad_id"))
     )
-    ok = reason.isNull()
-    return lines.select(
+    judged = t.select("*", reason.alias("reason")).select("*", F.col("reason").isNull().alias("_ok"))
+    ok = F.col("_ok")
+    return judged.select(
         "*",
-        reason.alias("reason"),
-        F.when(ok, user_tok.cast("int").cast("bigint")).alias("user_id"),
-        F.when(ok, item_tok.cast("int").cast("bigint")).alias("item_id"),
-    )
+        F.when(ok, F.col("_u").cast("int").cast("bigint")).alias("user_id"),
+        F.when(ok, F.col("_i").cast("int").cast("bigint")).alias("item_id"),
+    ).drop(*_STAGING)
 
 
 def read_pair_lines(lines: DataFrame) -> DataFrame:
@@ -93,18 +97,18 @@ def judge_vector_lines(lines: DataFrame, width: int | None = 8, line_col: str =
     doubled space or a tab leaves a token that is not a number. ``width=None``
     accepts any width (every line of one file must still agree when it is used).
     """
-    body = strip_trailing(F.col(line_col), " ")
-    tokens = F.split(body, " ", -1)
+    staged = lines.select("*", strip_trailing(F.col(line_col), " ").alias("_body"))
+    staged = staged.select("*", F.split("_body", " ", -1).alias("_tokens"))
+    tokens = F.col("_tokens")
     any_bad = F.exists(tokens, lambda t: ~is_finite_decimal(t))
-    status = F.when(F.length(body) == 0, F.lit("blank")).when(any_bad, F.lit("bad_token"))
+    status = F.when(F.length("_body") == 0, F.lit("blank")).when(any_bad, F.lit("bad_token"))
     if width is not None:
         status = status.when(F.size(tokens) != width, F.lit("bad_width"))
     status = status.otherwise(F.lit("ok"))
-    return lines.select(
-        "*",
-        status.alias("status"),
-        F.when(status == "ok", tokens.cast("array<double>")).alias("features"),
-    )
+    judged = staged.select("*", status.alias("status"))
+    return judged.select(
+        "*", F.when(F.col("status") == "ok", tokens.cast("array<double>")).alias("features")
+    ).drop("_body", "_tokens")
 
 
 def read_vector_lines(lines: DataFrame, width: int | None = 8) -> DataFrame:
