@@ -80,7 +80,11 @@ def block_scorer(key_cols: list[str], cand_col: str, out_cols: list[str], approx
 
     def block(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         if left.empty or right.empty:
-            return pd.DataFrame({name: [] for name in out_cols})
+            out = left.iloc[0:0][key_cols].reset_index(drop=True)
+            out["rank"] = np.array([], dtype=np.int32)
+            out[cand_col] = np.array([], dtype=np.int64)
+            out["score"] = np.array([], dtype=np.float64)
+            return out[out_cols]
         right = right.sort_values("_cid", kind="stable").reset_index(drop=True)
         qv = np.stack(left["_qf"].to_numpy()).astype(np.float64, copy=False)
         cv = np.stack(right["_cf"].to_numpy()).astype(np.float64, copy=False)
