@@ -18,9 +18,10 @@ from pyspark.sql import types as T
 
 from factorlab.functions.vectors import dot
 
-# Rows per block on each side of a top-N block product. A block pair costs
-# about ``BLOCK_ROWS**2 * 16`` bytes of scores in the task.
-BLOCK_ROWS = 2048
+# Scores one task holds at a time in a top-N block product (8 bytes each, plus
+# the same again for selection), and the side of a square block.
+BLOCK_SCORES = 16 * 1024 * 1024
+BLOCK_ROWS = 4096
 
 
 def score_pairs(pairs: DataFrame, users: DataFrame, items: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -44,13 +45,6 @@ def block_scorer(key_cols: list[str], cand_col: str, out_cols: list[str], approx
     import numpy as np
     import pandas as pd
 
-    def sequential_scores(q, c):
-        """``q @ c.T`` summed left to right in double, as the SQL expression sums."""
-        s = np.multiply.outer(q[:, 0], c[:, 0])
-        for d in range(1, q.shape[1]):
-            s += np.multiply.outer(q[:, d], c[:, d])
-        return s
-
     def pair_scores(q, c):
         """Row-wise dot products of equally long stacks, summed left to right."""
         s = q[:, 0] * c[:, 0]
@@ -91,17 +85,31 @@ def block_scorer(key_cols: list[str], cand_col: str, out_cols: list[str], approx
         cids = right["_cid"].to_numpy(np.int64)
         ks = left["_k"].to_numpy(np.int64)
         if approximate:
+            # float32 product picks oversample * k candidates per row; exact scores only for those.
             pre = (qv.astype(np.float32) @ cv.astype(np.float32).T).astype(np.float64)
             rows, cols, _ = best_per_row(pre, np.minimum(ks * oversample, cv.shape[0]), cids)
-            sub = np.full(pre.shape, -np.inf)
-            sub[rows, cols] = pair_scores(qv[rows], cv[cols])
-            picked = np.bincount(rows, minlength=len(ks))
-            rows, cols, rank = best_per_row(sub, np.minimum(ks, picked), cids)
-            scores = sub[rows, cols]
         else:
-            s = sequential_scores(qv, cv)
-            rows, cols, rank = best_per_row(s, ks, cids)
-            scores = s[rows, cols]
+            # float64 product, then every candidate within the rounding bound of the k-th
+            # score: a superset of the exact top k, rescored exactly below.
+            pre = qv @ cv.T
+            n_cols = pre.shape[1]
+            kmax = int(min(ks.max(), n_cols))
+            if kmax < n_cols:
+                kth = np.partition(pre, n_cols - kmax, axis=1)[:, n_cols - kmax]
+                width = qv.shape[1]
+                eps = np.finfo(np.float64).eps
+                gamma = width * eps / (1 - width * eps)
+                bound = 4 * gamma * np.linalg.norm(qv, axis=1) * np.linalg.norm(cv, axis=1).max() + 1e-300
+                rows, cols = np.nonzero(pre >= (kth - bound)[:, None])
+            else:
+                rows, cols = np.nonzero(np.ones(pre.shape, dtype=bool))
+        exact = pair_scores(qv[rows], cv[cols])
+        order = np.lexsort((cids[cols], -exact, rows))
+        rows, cols, exact = rows[order], cols[order], exact[order]
+        starts = np.searchsorted(rows, np.arange(len(ks)))
+        rank = np.arange(rows.size) - starts[rows]
+        keep = rank < np.minimum(ks, cv.shape[0])[rows]
+        rows, cols, rank, scores = rows[keep], cols[keep], rank[keep], exact[keep]
         out = left.iloc[rows][key_cols].reset_index(drop=True)
         out["rank"] = (rank + 1).astype(np.int32)
         out[cand_col] = cids[cols]
@@ -111,8 +119,25 @@ def block_scorer(key_cols: list[str], cand_col: str, out_cols: list[str], approx
     return block
 
 
-def _block_count(df: DataFrame, block_rows: int) -> int:
-    return max(1, math.ceil(df.count() / block_rows))
+def block_counts(n_queries: int, n_candidates: int, block_rows: int | None = None) -> tuple[int, int]:
+    """Number of query and candidate blocks.
+
+    Each query is copied once per candidate block and each candidate once per
+    query block, so blocks are as large as the per-task score budget allows:
+    square by default, and a small side is kept whole in one block.
+    """
+    if block_rows is not None:
+        return max(1, math.ceil(n_queries / block_rows)), max(1, math.ceil(n_candidates / block_rows))
+    side = BLOCK_ROWS
+    if n_candidates <= side:
+        bc = max(1, n_candidates)
+        bq = max(1, BLOCK_SCORES // bc)
+    elif n_queries <= side:
+        bq = max(1, n_queries)
+        bc = max(1, BLOCK_SCORES // bq)
+    else:
+        bq = bc = side
+    return max(1, math.ceil(n_queries / bq)), max(1, math.ceil(n_candidates / bc))
 
 
 def top_k_by_dot(
@@ -124,7 +149,7 @@ def top_k_by_dot(
     cand_col: str,
     group_cols: list[str] = (),
     k_col: str | None = None,
-    block_rows: int = BLOCK_ROWS,
+    block_rows: int | None = None,
     approximate: bool = False,
     oversample: int = 2,
 ) -> DataFrame:
@@ -136,14 +161,16 @@ def top_k_by_dot(
     ``group_cols + query_cols + rank, cand_col, score`` with rank 1 the highest
     score and equal scores ordered by ascending candidate id.
 
-    With ``approximate`` the candidates of each block are preselected by a
-    float32 matrix product (``oversample * k`` per query) and only those are
-    scored exactly, trading a small recall loss for much less arithmetic.
+    Within a block, a matrix product preselects candidates and only those are
+    scored exactly (a left-to-right sum in double, as the SQL expression).
+    Without ``approximate`` the preselection keeps every candidate within the
+    rounding bound of the k-th score, so the result is the exact top k; with it,
+    a float32 product keeps ``oversample * k`` per query, trading a small recall
+    loss for less work. ``block_rows`` fixes the block side (mainly for tests).
     """
     group_cols = list(group_cols)
     key_cols = group_cols + list(query_cols)
-    qb = _block_count(queries, block_rows)
-    cb = _block_count(candidates, block_rows)
+    qb, cb = block_counts(queries.count(), candidates.count(), block_rows)
     k_expr = F.col(k_col).cast("long") if k_col else F.lit(int(k)).cast("long")
 
     q = queries.select(
