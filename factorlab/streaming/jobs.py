@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from factorlab.operators import cluster as C
 from factorlab.operators import requests as Q
+from factorlab.plans import sql as _q
 from factorlab.plans.common import models
-from factorlab.plans.service import validation_inputs
+from factorlab.plans.service import FORECAST_REQUESTS_SQL, KMEANS_PREDICT_REQUESTS_SQL, validation_inputs
 from factorlab.session import job_dir
 from factorlab.sources import lines as L
 from factorlab.sources.models import centers_array
@@ -99,3 +100,28 @@ def request_stream_answers(spark: SparkSession, data_dir: str, source: str | Non
         to_table(rejected, f"{state}/quarantine", f"{state}/_checkpoints/quarantine"),
     ])
     return spark.read.parquet(f"{state}/answers").select(*ANSWER_COLUMNS)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, input tables as views): what each stream's final table holds
+# ---------------------------------------------------------------------------
+
+RATING_LINES_STREAM_INGEST_SQL = _q.with_ctes(_q.JUDGED_RATING_LINES, body=f"""
+SELECT line_id, file, CAST(CAST(u_tok AS INTEGER) AS BIGINT) AS user_id,
+       CAST(CAST(i_tok AS INTEGER) AS BIGINT) AS item_id, CAST(r_tok AS DOUBLE) AS rating,
+       CASE WHEN len(fs) >= 4 AND regexp_full_match(t_tok, '[+-]?[0-9]+')
+            THEN to_timestamp(TRY_CAST(t_tok AS BIGINT)) END AS rated_at
+FROM judged_lines WHERE reason IS NULL""")
+
+POINT_STREAM_ASSIGN_SQL = _q.with_ctes(_q.LATEST_CENTERS, _q.JUDGED_POINT_LINES, body=f"""
+SELECT point_id, b.c AS cluster, b.d AS sq_dist FROM (
+  SELECT point_id, {_q.nearest("features", "(SELECT centers FROM center_lists WHERE model_name = 'pts')")} AS b
+  FROM points)""")
+
+REQUEST_STREAM_ANSWERS_SQL = f"""
+SELECT request_id, '/als/forecast' AS route, model_name, version, score,
+       CAST(NULL AS INTEGER) AS cluster, CAST(NULL AS DOUBLE) AS sq_dist
+FROM ({FORECAST_REQUESTS_SQL})
+UNION ALL
+SELECT request_id, '/kmeans/predict', model_name, version, CAST(NULL AS DOUBLE), cluster, sq_dist
+FROM ({KMEANS_PREDICT_REQUESTS_SQL})"""
