@@ -128,14 +128,6 @@ def centers_array(centers: DataFrame) -> DataFrame:
     )
 
 
-def load_centers(spark: SparkSession, centers: DataFrame, model_name: str) -> tuple[int, list[tuple[int, list[float]]]]:
-    """Version and centers of one k-means model, on the driver (k rows)."""
-    rows = latest_centers(centers, model_name).orderBy("cluster").collect()
-    if not rows:
-        raise KeyError(f"no k-means model named {model_name!r}")
-    return rows[0]["version"], [(r["cluster"], list(r["center"])) for r in rows]
-
-
 # Most model names a catalog may list before it is refused (it is brought to the driver).
 MAX_MODELS = 100_000
 
