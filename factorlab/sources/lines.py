@@ -8,6 +8,8 @@ line passes); ``read_*`` functions keep only the lines that pass.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,11 +21,11 @@ RATING_REASONS = ("blank", "too_few_fields", "bad_id", "bad_rating")
 VECTOR_STATUSES = ("ok", "blank", "bad_token", "bad_width")
 
 
-def _rating_tokens(lines: DataFrame, line_col: str) -> DataFrame:
-    """Stage 1: the line without trailing whitespace, split on tabs, with trimmed tokens."""
+def _rating_tokens(lines: DataFrame, line_col: str, sep: str = "\t") -> DataFrame:
+    """Stage 1: the line without trailing whitespace, split on ``sep``, with trimmed tokens."""
     body = strip_trailing(F.col(line_col), "\r\t ")
     staged = lines.select("*", body.alias("_body"))
-    staged = staged.select("*", F.split("_body", "\t", -1).alias("_fields"))
+    staged = staged.select("*", F.split("_body", re.escape(sep), -1).alias("_fields"))
     return staged.select(
         "*",
         F.size("_fields").alias("_n"),
@@ -34,15 +36,16 @@ def _rating_tokens(lines: DataFrame, line_col: str) -> DataFrame:
 _STAGING = ["_body", "_fields", "_n", "_u", "_i", "_r", "_t", "_ok"]
 
 
-def judge_rating_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
+def judge_rating_lines(lines: DataFrame, line_col: str = "line", sep: str = "\t") -> DataFrame:
     """Add ``reason``, ``user_id``, ``item_id``, ``rating`` and ``rated_at`` to every line.
 
     Trailing carriage returns, tabs and spaces are removed and the rest is split
     on tabs. The first failing check names the reason; fields after the third are
     ignored except that a decimal-integer fourth field is read as epoch seconds.
     Each stage is its own projection, so the parsing runs once per line.
+    ``sep`` may be any literal separator (``"::"`` and ``","`` files work too).
     """
-    t = _rating_tokens(lines, line_col)
+    t = _rating_tokens(lines, line_col, sep)
     reason = (
         F.when(F.length("_body") == 0, F.lit("blank"))
         .when(F.col("_n") < 3, F.lit("too_few_fields"))
@@ -67,9 +70,9 @@ def read_rating_lines(lines: DataFrame) -> DataFrame:
     return judged.where(F.col("reason").isNull()).select("line_id", "file", "user_id", "item_id", "rating")
 
 
-def judge_pair_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
+def judge_pair_lines(lines: DataFrame, line_col: str = "line", sep: str = "\t") -> DataFrame:
     """Add ``reason``, ``user_id`` and ``item_id``; the third and later fields are never examined."""
-    t = _rating_tokens(lines, line_col)
+    t = _rating_tokens(lines, line_col, sep)
     reason = (
         F.when(F.length("_body") == 0, F.lit("blank"))
         .when(F.col("_n") < 2, F.lit("too_few_fields"))
@@ -141,17 +144,17 @@ def _fail_on(df: DataFrame, bad: Column, message: str) -> DataFrame:
     )
 
 
-def read_ratings_file(spark: SparkSession, path: str) -> DataFrame:
-    """Strictly read tab-separated ``user, item, rating[, ...]`` files; a bad line fails the job."""
-    judged = judge_rating_lines(_text(spark, path))
+def read_ratings_file(spark: SparkSession, path: str, sep: str = "\t") -> DataFrame:
+    """Strictly read ``user, item, rating[, ...]`` files split on ``sep``; a bad line fails the job."""
+    judged = judge_rating_lines(_text(spark, path), sep=sep)
     checked = judged.where(F.when(F.col("reason").isNotNull(), F.raise_error(
         F.concat(F.lit("malformed rating line ("), F.col("reason"), F.lit("): "), F.col("line")))).isNull())
     return checked.select("user_id", "item_id", "rating")
 
 
-def read_pairs_file(spark: SparkSession, path: str) -> DataFrame:
-    """Strictly read tab-separated ``user, item[, ...]`` files; a bad line fails the job."""
-    judged = judge_pair_lines(_text(spark, path))
+def read_pairs_file(spark: SparkSession, path: str, sep: str = "\t") -> DataFrame:
+    """Strictly read ``user, item[, ...]`` files split on ``sep``; a bad line fails the job."""
+    judged = judge_pair_lines(_text(spark, path), sep=sep)
     checked = judged.where(F.when(F.col("reason").isNotNull(), F.raise_error(
         F.concat(F.lit("malformed pair line ("), F.col("reason"), F.lit("): "), F.col("line")))).isNull())
     return checked.select("user_id", "item_id")

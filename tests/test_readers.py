@@ -120,3 +120,11 @@ def test_only_exact_one_sets_a_flag(spark):
     )
     got = {r["item_id"]: r["genres"] for r in decode_genres(titles, genres).select("item_id", F.col("genres")).collect()}
     assert got == {1: ["a"], 2: []}
+
+
+def test_other_rating_separators(spark, folder):
+    colon = _write(os.path.join(folder, "r.dat"), "1::10::5::978300760\n2::20::3\n")
+    comma = _write(os.path.join(folder, "r.csv"), "1,1,5.0\n1,2,1.0\n")
+    assert sorted(tuple(r) for r in L.read_ratings_file(spark, colon, sep="::").collect()) == [(1, 10, 5.0), (2, 20, 3.0)]
+    assert sorted(tuple(r) for r in L.read_ratings_file(spark, comma, sep=",").collect()) == [(1, 1, 5.0), (1, 2, 1.0)]
+    assert sorted(tuple(r) for r in L.read_pairs_file(spark, colon, sep="::").collect()) == [(1, 10), (2, 20)]
