@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from factorlab.plans import sql as _q
 from factorlab.plans.common import models
+from factorlab.sources.models import model_catalog
 
 
 def model_catalog_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model name with the version a reader loads, its kind, size and vector width."""
-    return models(spark, data_dir).catalog()
+    m = models(spark, data_dir)
+    return model_catalog(m.user_factors, m.item_factors, m.centers)
 
 
 def model_factor_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,17 +29,23 @@ ALS = "als"
 KMEANS = "kmeans"
 
 
-def _version_stats(df: DataFrame, vec: str) -> DataFrame:
+def _version_stats(df: DataFrame, vec: str | None) -> DataFrame:
+    width = F.max(F.size(vec)) if vec else F.lit(None).cast("int")
     return df.groupBy("model_name", "version").agg(
-        F.count(F.lit(1)).alias("n"), F.max(F.size(vec)).alias("width"), F.max("saved_at").alias("saved_at")
+        F.count(F.lit(1)).alias("n"), width.alias("width"), F.max("saved_at").alias("saved_at")
     )
 
 
-def als_versions(user_factors: DataFrame, item_factors: DataFrame) -> DataFrame:
-    """One row per factorization model version present in both factor tables."""
-    u = _version_stats(user_factors, "features").withColumnRenamed("n", "users")
+def als_versions(user_factors: DataFrame, item_factors: DataFrame, with_width: bool = True) -> DataFrame:
+    """One row per factorization model version present in both factor tables.
+
+    Without ``with_width`` the vectors are not read at all (``width`` is null),
+    which keeps version resolution to the small key columns.
+    """
+    vec = "features" if with_width else None
+    u = _version_stats(user_factors, vec).withColumnRenamed("n", "users")
     i = (
-        _version_stats(item_factors, "features")
+        _version_stats(item_factors, vec)
         .withColumnRenamed("n", "items")
         .withColumnRenamed("width", "item_width")
         .withColumnRenamed("saved_at", "item_saved_at")
@@ -61,12 +67,18 @@ def _highest(df: DataFrame) -> DataFrame:
     return df.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r")
 
 
-def model_catalog(user_factors: DataFrame, item_factors: DataFrame, centers: DataFrame) -> DataFrame:
-    """Each saved model name with the version a reader loads, its kind, size and width."""
+def model_catalog(
+    user_factors: DataFrame, item_factors: DataFrame, centers: DataFrame, als_width: bool = True
+) -> DataFrame:
+    """Each saved model name with the version a reader loads, its kind, size and width.
+
+    With ``als_width=False`` factorization widths are left null and the factor
+    vectors are never read (k-means widths come from the small centers table).
+    """
     als_names = (
         user_factors.select("model_name").union(item_factors.select("model_name")).distinct()
     )
-    als = als_names.join(_highest(als_versions(user_factors, item_factors)), "model_name", "left").select(
+    als = als_names.join(_highest(als_versions(user_factors, item_factors, als_width)), "model_name", "left").select(
         "model_name",
         F.lit(ALS).alias("kind"),
         F.col("version").cast("int"),
@@ -153,7 +165,9 @@ class ModelTables:
 
     The catalog (one row per model name) is computed once and kept on the
     driver; reading a model's latest version is then a filter on name and
-    version that reaches the Parquet scan.
+    version that reaches the Parquet scan. Resolving versions reads only the
+    key columns of the factor tables, so factorization widths are null here
+    (``model_catalog`` reports them).
     """
 
     def __init__(self, spark: SparkSession, data_dir: str):
@@ -165,7 +179,7 @@ class ModelTables:
 
     def catalog_rows(self) -> list:
         if self._rows is None:
-            cat = model_catalog(self.user_factors, self.item_factors, self.centers)
+            cat = model_catalog(self.user_factors, self.item_factors, self.centers, als_width=False)
             rows = cat.limit(MAX_MODELS + 1).collect()
             if len(rows) > MAX_MODELS:
                 raise ValueError(f"more than {MAX_MODELS} saved model names")
