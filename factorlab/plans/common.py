@@ -28,6 +28,26 @@ def models(spark: SparkSession, data_dir: str) -> ModelTables:
     return _MODELS[key]
 
 
+# Independent model fits submitted at once (each fit is itself a distributed job).
+FIT_PARALLELISM = 4
+
+
+def run_concurrently(fn, items, parallelism: int = FIT_PARALLELISM) -> list:
+    """``[fn(x) for x in items]`` with up to ``parallelism`` Spark jobs in flight.
+
+    Spark schedules jobs from several driver threads side by side, so small
+    fits that cannot fill the cluster on their own share it (as Spark ML's
+    cross-validation does with its ``parallelism`` setting). Order is kept.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    items = list(items)
+    if parallelism <= 1 or len(items) <= 1:
+        return [fn(x) for x in items]
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        return list(pool.map(fn, items))
+
+
 def write_and_read(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as Parquet and return the written table, cutting the lineage."""
     w = df.write.mode("overwrite")
