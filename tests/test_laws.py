@@ -140,3 +140,10 @@ def test_reports_run_from_one_fit(spark, sf0001):
     demo = segments.recommendation_demo_report(spark, sf0001)
     counts = {r["section"]: r["count"] for r in demo.groupBy("section").count().collect()}
     assert counts["top_items_for_user"] <= 20 and counts["top_users_for_item"] <= 12 and counts["pair_score"] == 1
+
+
+def test_tuning_marks_exactly_the_lowest_error(spark, sf0001):
+    grid = training.tune_rank_lambda(spark, sf0001).collect()
+    assert len(grid) == 9 and sum(r["best"] for r in grid) == 1
+    best = next(r for r in grid if r["best"])
+    assert best["rmse"] == min(r["rmse"] for r in grid)
