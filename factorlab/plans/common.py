@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from factorlab.operators.ratings import clean_ratings
 from factorlab.sources.models import ModelTables
-from factorlab.sources.tables import read_table
+from factorlab.session import fingerprint
+from factorlab.sources.tables import read_table, table_path
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -17,12 +18,19 @@ def usable_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_ratings(read_table(spark, data_dir, "ratings"))
 
 
-_MODELS: dict[tuple[str, str], ModelTables] = {}
+MODEL_TABLES = ("user_factors", "item_factors", "saved_centers")
+
+_MODELS: dict[tuple[str, str, str], ModelTables] = {}
+
+
+def input_fingerprint(spark: SparkSession, data_dir: str, names) -> str:
+    return fingerprint(spark, *[table_path(data_dir, n) for n in names])
 
 
 def models(spark: SparkSession, data_dir: str) -> ModelTables:
-    """The saved-model tables of ``data_dir``; the catalog is resolved once per application."""
-    key = (spark.sparkContext.applicationId, data_dir)
+    """The saved-model tables of ``data_dir``; the catalog is resolved once per application
+    and input state."""
+    key = (spark.sparkContext.applicationId, data_dir, input_fingerprint(spark, data_dir, MODEL_TABLES))
     if key not in _MODELS:
         _MODELS[key] = ModelTables(spark, data_dir)
     return _MODELS[key]

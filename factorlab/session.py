@@ -72,3 +72,20 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
+def fingerprint(spark: SparkSession, *paths: str) -> str:
+    """Size and modification time of each path (folders summed), to notice changed inputs."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    parts = []
+    for p in paths:
+        hpath = jvm.org.apache.hadoop.fs.Path(p)
+        fs = hpath.getFileSystem(conf)
+        if not fs.exists(hpath):
+            parts.append(f"{p}:missing")
+            continue
+        status = fs.getFileStatus(hpath)
+        summary = fs.getContentSummary(hpath)
+        parts.append(f"{p}:{summary.getLength()}:{summary.getFileCount()}:{status.getModificationTime()}")
+    return _tag(*parts)
