@@ -39,15 +39,16 @@ def _rejected_rating_rows(judged: DataFrame) -> DataFrame:
     return judged.where(F.col("reason").isNotNull()).select("line_id", "file", "line_no", "line", "reason")
 
 
-def rating_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def rating_file_ingest(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Load raw rating lines into a typed table and a quarantine; report counts per file.
 
     The typed table and quarantine live in a folder kept per input, and lines
     whose ``line_id`` is already in either are skipped, so a rerun over loaded
-    files adds nothing.
+    files adds nothing. ``state_dir`` names that folder (by default one kept
+    under the work folder for this input).
     """
     src = table_path(data_dir, "rating_lines")
-    state = job_dir(spark, "rating_file_ingest", src)
+    state = state_dir or job_dir(spark, "rating_file_ingest", src)
     typed_path, quarantine_path = f"{state}/ratings", f"{state}/quarantine"
     lines = spark.read.parquet(src)
     judged = L.judge_rating_lines(lines)

@@ -28,9 +28,13 @@ def holdout_capped(spark: SparkSession, data_dir: str, start: int = 11, stop: in
     return S.capped_holdout(usable_ratings(spark, data_dir), start, stop, max_test).select(*COLUMNS, "is_test")
 
 
-def kfold_split_files(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    """Write ``u<i>.base`` / ``u<i>.test`` files for each fold; report rows written per set."""
-    out = run_dir(spark, "kfold_split_files")
+def kfold_split_files(spark: SparkSession, data_dir: str, k: int = 5, out_dir: str | None = None) -> DataFrame:
+    """Write ``u<i>.base`` / ``u<i>.test`` files for each fold; report rows written per set.
+
+    Files go to ``<out_dir>/files/set_name=u<i>.<subset>/`` (a fresh folder under
+    the work folder by default).
+    """
+    out = out_dir or run_dir(spark, "kfold_split_files")
     folds = write_and_read(S.kfold(usable_ratings(spark, data_dir), k), f"{out}/folds")
     sets = folds.select(
         "*",
@@ -56,9 +60,12 @@ def kfold_split_files(spark: SparkSession, data_dir: str, k: int = 5) -> DataFra
     ).select("fold", "s.subset", F.col("s.row_count").cast("bigint").alias("row_count"))
 
 
-def holdout_split_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write ``ua`` (rows 1-10 test) and ``ub`` (rows 11-20 test) base/test files; report rows per set."""
-    out = run_dir(spark, "holdout_split_files")
+def holdout_split_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write ``ua`` (rows 1-10 test) and ``ub`` (rows 11-20 test) base/test files; report rows per set.
+
+    Files go to ``<out_dir>/files/set_name=<split>.<subset>/``.
+    """
+    out = out_dir or run_dir(spark, "holdout_split_files")
     numbered = write_and_read(S.with_row_in_user(usable_ratings(spark, data_dir)), f"{out}/numbered")
     r = F.col("row_in_user")
     ua = F.concat(F.lit("ua."), F.when(r.between(1, 10), F.lit("test")).otherwise(F.lit("base")))
