@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorlab.plans import sql as _q
-from factorlab.operators.ratings import judge_ratings
+from factorlab.operators.ratings import judge_ratings, quarantined_ratings
 from factorlab.plans.common import table, write_and_read
 from factorlab.session import job_dir, path_exists, run_dir
 from factorlab.sources import lines as L
@@ -16,17 +16,16 @@ from factorlab.sources.tables import table_path
 RATING_COLUMNS = ["user_id", "item_id", "rating", "rated_at", "loaded_at"]
 
 
-def clean_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_ratings(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
     """Rating rows a factorization can train on; the rest go to a quarantine with their reason.
 
-    One pass writes both outcomes (partitioned by outcome); the kept rows are
-    returned unchanged, repeats and all.
+    Only the held-back rows are written (to ``quarantine_dir``, a fresh folder
+    under the work folder by default); the kept rows are returned as a filter
+    of the input, unchanged, repeats and all, so the table is never copied.
     """
-    judged = judge_ratings(table(spark, data_dir, "ratings")).withColumn(
-        "outcome", F.when(F.col("reason").isNull(), F.lit("kept")).otherwise(F.lit("quarantined"))
-    )
-    out = write_and_read(judged, run_dir(spark, "clean_ratings"), ["outcome"])
-    return out.where(F.col("outcome") == "kept").select(*RATING_COLUMNS)
+    ratings = table(spark, data_dir, "ratings")
+    quarantined_ratings(ratings).write.mode("overwrite").parquet(quarantine_dir or run_dir(spark, "rating_quarantine"))
+    return judge_ratings(ratings).where(F.col("reason").isNull()).select(*RATING_COLUMNS)
 
 
 def _typed_rating_rows(judged: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from factorlab.plans import sql as _q
 from factorlab.operators import splits as S
-from factorlab.plans.common import usable_ratings, write_and_read
+from factorlab.plans.common import usable_ratings
 from factorlab.session import run_dir
 
 COLUMNS = S.RATING_COLUMNS
@@ -35,7 +35,8 @@ def kfold_split_files(spark: SparkSession, data_dir: str, k: int = 5, out_dir: s
     the work folder by default).
     """
     out = out_dir or run_dir(spark, "kfold_split_files")
-    folds = write_and_read(S.kfold(usable_ratings(spark, data_dir), k), f"{out}/folds")
+    # The fold numbering reads from its own checkpoint, so both passes below reuse it.
+    folds = S.kfold(usable_ratings(spark, data_dir), k)
     sets = folds.select(
         "*",
         F.explode(
@@ -66,7 +67,8 @@ def holdout_split_files(spark: SparkSession, data_dir: str, out_dir: str | None
     Files go to ``<out_dir>/files/set_name=<split>.<subset>/``.
     """
     out = out_dir or run_dir(spark, "holdout_split_files")
-    numbered = write_and_read(S.with_row_in_user(usable_ratings(spark, data_dir)), f"{out}/numbered")
+    # The per-user numbering reads from its own checkpoint; no extra copy is written.
+    numbered = S.with_row_in_user(usable_ratings(spark, data_dir))
     r = F.col("row_in_user")
     ua = F.concat(F.lit("ua."), F.when(r.between(1, 10), F.lit("test")).otherwise(F.lit("base")))
     ub = F.concat(F.lit("ub."), F.when(r.between(11, 20), F.lit("test")).otherwise(F.lit("base")))
