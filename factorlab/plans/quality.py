@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from factorlab.operators import recommend as R
 from factorlab.plans import sql as _q
 from factorlab.plans.common import models, table, usable_ratings
 
@@ -66,6 +67,45 @@ def cold_start_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def model_version_drift(spark: SparkSession, data_dir: str, model: str = "demo", n: int = 10) -> DataFrame:
+    """How much each user's top-``n`` items changed between a model's previous and latest version.
+
+    Users known to both versions get one row: ``model_name, user_id,
+    from_version, to_version, kept`` (items of the latest list that were in
+    the previous one) and ``same_first`` (the first recommendation is
+    unchanged). Helps decide whether a retrained version is worth serving.
+    """
+    m = models(spark, data_dir)
+    versions = m.complete_versions(model)
+    if len(versions) < 2:
+        return spark.createDataFrame(
+            [], "model_name string, user_id bigint, from_version int, to_version int, kept bigint, same_first boolean"
+        )
+    old, new = versions[-2], versions[-1]
+
+    def top(version: int) -> DataFrame:
+        users, items = m.version_factors("user", model, version), m.version_factors("item", model, version)
+        return R.top_items(users, items, n).withColumn("v", F.lit(version))
+
+    both = top(old).unionByName(top(new))
+    per_item = both.groupBy("user_id", "item_id").agg(
+        F.count(F.lit(1)).alias("lists"),
+        F.min(F.when(F.col("v") == new, F.col("rank"))).alias("new_rank"),
+        F.min(F.when(F.col("v") == old, F.col("rank"))).alias("old_rank"),
+    )
+    per_user = per_item.groupBy("user_id").agg(
+        F.count(F.when(F.col("lists") == 2, 1)).alias("kept"),
+        F.max(F.when((F.col("new_rank") == 1) & (F.col("old_rank") == 1), 1).otherwise(0)).alias("_same"),
+        F.max(F.when(F.col("new_rank").isNotNull(), 1).otherwise(0)).alias("_in_new"),
+        F.max(F.when(F.col("old_rank").isNotNull(), 1).otherwise(0)).alias("_in_old"),
+    )
+    return per_user.where((F.col("_in_new") == 1) & (F.col("_in_old") == 1)).select(
+        F.lit(model).alias("model_name"), "user_id",
+        F.lit(old).cast("int").alias("from_version"), F.lit(new).cast("int").alias("to_version"),
+        "kept", (F.col("_same") == 1).alias("same_first"),
+    )
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB, input tables as views) for the jobs above
 # ---------------------------------------------------------------------------
@@ -93,3 +133,27 @@ SELECT v.model_name, v.version,
      JOIN latest_users u ON u.id = r.user_id AND u.model_name = v.model_name AND u.version = v.version
      JOIN latest_items i ON i.id = r.item_id AND i.model_name = v.model_name AND i.version = v.version) AS rating_rows_scored
 FROM versions v""")
+
+MODEL_VERSION_DRIFT_SQL = f"""
+WITH v AS (
+  SELECT version FROM (SELECT DISTINCT version FROM user_factors WHERE model_name = 'demo')
+  JOIN (SELECT DISTINCT version FROM item_factors WHERE model_name = 'demo') USING (version)
+  ORDER BY version DESC LIMIT 2
+),
+top AS (
+  SELECT u.version, u.user_id, i.item_id,
+         row_number() OVER (PARTITION BY u.version, u.user_id
+                            ORDER BY {_q.dot("CAST(u.features AS DOUBLE[])", "CAST(i.features AS DOUBLE[])")} DESC, i.item_id) AS rank
+  FROM user_factors u JOIN item_factors i ON i.model_name = u.model_name AND i.version = u.version
+  WHERE u.model_name = 'demo' AND u.version IN (SELECT version FROM v)
+  QUALIFY rank <= 10
+),
+lo AS (SELECT min(version) AS old, max(version) AS new FROM v)
+SELECT 'demo' AS model_name, a.user_id, lo.old AS from_version, lo.new AS to_version,
+       count(b.item_id) AS kept,
+       coalesce(bool_or(a.rank = 1 AND b.rank = 1), false) AS same_first
+FROM top a CROSS JOIN lo
+LEFT JOIN top b ON b.user_id = a.user_id AND b.item_id = a.item_id AND b.version = lo.old
+WHERE a.version = lo.new AND (SELECT count(*) FROM v) = 2
+  AND a.user_id IN (SELECT user_id FROM top WHERE version = lo.old)
+GROUP BY a.user_id, lo.old, lo.new"""

@@ -202,6 +202,17 @@ class ModelTables:
         rows = table.where(_version_filter(self.latest(ALS, model_name)))
         return rows.select("model_name", "version", F.col(id_col).alias("id"), widen("features").alias("features"))
 
+    def version_factors(self, side: str, model_name: str, version: int) -> DataFrame:
+        """Factors of one given version: ``model_name, version, id, features`` (double)."""
+        table, id_col = (self.user_factors, "user_id") if side == "user" else (self.item_factors, "item_id")
+        rows = table.where(_version_filter([(model_name, version)]))
+        return rows.select("model_name", "version", F.col(id_col).alias("id"), widen("features").alias("features"))
+
+    def complete_versions(self, model_name: str) -> list[int]:
+        """Versions of a factorization model present in both factor tables, ascending."""
+        v = als_versions(self.user_factors, self.item_factors, with_width=False)
+        return sorted(r["version"] for r in v.where(F.col("model_name") == model_name).select("version").collect())
+
     def latest_centers(self, model_name: str | None = None) -> DataFrame:
         """Latest-version centers: ``model_name, version, cluster, center``."""
         rows = self.centers.where(_version_filter(self.latest(KMEANS, model_name)))
