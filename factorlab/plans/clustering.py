@@ -121,7 +121,7 @@ def factor_column_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB, input tables as views) for the jobs above
+# Each result stated in plain SQL (DuckDB, input tables as views); the tests compare the jobs with it
 # ---------------------------------------------------------------------------
 
 

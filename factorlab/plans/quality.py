@@ -107,7 +107,7 @@ def model_version_drift(spark: SparkSession, data_dir: str, model: str = "demo",
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB, input tables as views) for the jobs above
+# Each result stated in plain SQL (DuckDB, input tables as views); the tests compare the jobs with it
 # ---------------------------------------------------------------------------
 
 RATING_DRIFT_REPORT_SQL = _q.with_ctes(_q.CLEAN_RATINGS, body=f"""

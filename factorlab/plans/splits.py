@@ -80,7 +80,7 @@ def holdout_split_files(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB, input tables as views) for the jobs above
+# Each result stated in plain SQL (DuckDB, input tables as views); the tests compare the jobs with it
 # ---------------------------------------------------------------------------
 
 _HISTORY_ORDER = "loaded_at, user_id, item_id, rated_at NULLS FIRST, rating"

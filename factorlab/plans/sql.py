@@ -1,7 +1,6 @@
-"""SQL fragments for the reference queries that state, in plain SQL over the
-input tables, what several jobs compute. Each job module keeps its own
-``*_SQL`` constants built from these pieces; tests run them on DuckDB and
-compare with the Spark results.
+"""SQL fragments for plain-SQL statements, over the input tables, of what the
+jobs compute. Each job module keeps its own ``*_SQL`` constants built from
+these pieces; tests run them on DuckDB and compare with the Spark results.
 
 Sums are written as left folds (``list_reduce``) so they add in the same order
 as the Spark expressions.

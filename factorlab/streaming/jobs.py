@@ -103,7 +103,7 @@ def request_stream_answers(spark: SparkSession, data_dir: str, source: str | Non
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB, input tables as views): what each stream's final table holds
+# What each stream's final table holds, stated in plain SQL (DuckDB, input tables as views)
 # ---------------------------------------------------------------------------
 
 RATING_LINES_STREAM_INGEST_SQL = _q.with_ctes(_q.JUDGED_RATING_LINES, body=f"""
