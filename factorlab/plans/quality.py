@@ -21,7 +21,9 @@ def rating_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     r = usable_ratings(spark, data_dir)
     late = (F.unix_micros("loaded_at") - F.unix_micros("rated_at")) > F.lit(LATE_AFTER_SECONDS * 1_000_000)
-    return r.groupBy(F.trunc(F.to_date("loaded_at"), "month").alias("load_month"), "item_id").agg(
+    # The UTC calendar date, whatever the session time zone.
+    utc_date = F.date_from_unix_date(F.floor(F.unix_seconds("loaded_at") / 86400).cast("int"))
+    return r.groupBy(F.trunc(utc_date, "month").alias("load_month"), "item_id").agg(
         F.count(F.lit(1)).alias("ratings"),
         F.avg("rating").alias("mean_rating"),
         F.coalesce(F.stddev_samp("rating"), F.lit(0.0)).alias("stddev_rating"),
