@@ -16,6 +16,7 @@ of the version before it.
 
 from __future__ import annotations
 
+import datetime
 import hashlib
 import time
 
@@ -226,6 +227,11 @@ class ModelTables:
         return rows[0]["version"], [(r["cluster"], list(r["center"])) for r in rows]
 
 
+def _now() -> datetime.datetime:
+    """The current instant, time-zone aware so Spark stores it exactly."""
+    return datetime.datetime.fromtimestamp(time.time(), tz=datetime.timezone.utc)
+
+
 def _name_folder(name: str) -> str:
     return hashlib.sha1(name.encode("utf-8")).hexdigest()[:16]
 
@@ -254,9 +260,7 @@ class ModelStore:
 
     def save_als(self, name: str, version: int, users: DataFrame, items: DataFrame) -> None:
         """Save factor tables (``id, features``) as ``version`` of ``name``."""
-        import datetime as _dt
-
-        saved_at = _dt.datetime.fromtimestamp(time.time(), tz=_dt.timezone.utc).replace(tzinfo=None)
+        saved_at = _now()
         for table, df, id_col in (("user_factors", users, "user_id"), ("item_factors", items, "item_id")):
             df.select(
                 F.lit(name).alias("model_name"),
@@ -269,9 +273,7 @@ class ModelStore:
 
     def save_kmeans(self, name: str, version: int, centers: DataFrame) -> None:
         """Save a centers table (``cluster, center``) as ``version`` of ``name``."""
-        import datetime as _dt
-
-        saved_at = _dt.datetime.fromtimestamp(time.time(), tz=_dt.timezone.utc).replace(tzinfo=None)
+        saved_at = _now()
         centers.select(
             F.lit(name).alias("model_name"),
             F.lit(int(version)).alias("version"),
