@@ -26,6 +26,7 @@ def _lines(spark, rows):
 
 
 def test_rating_line_reasons(spark):
+    # Lines made up for the test, many of them malformed on purpose.
     rows = [
         "1\t2\t3.5\t1700000000",      # ok, with time
         "1\t2\t4",                    # ok, no time
@@ -58,6 +59,7 @@ def test_pair_lines_ignore_the_rating(spark):
 
 
 def test_vector_line_statuses(spark):
+    # Lines made up for the test, many of them malformed on purpose.
     rows = ["1 2 3 4 5 6 7 8", "1 2 3 4 5 6 7 8 ", "1e-01 2 3 4 5 6 7 8", "1  2 3 4 5 6 7 8",
             "1 2 3 4 5 6 7", "1 2 3 4 5 6 7 8 9", "1 2 3 nan 5 6 7 8", "", "1\t2 3 4 5 6 7 8", "1,5 2 3 4 5 6 7 8"]
     df = spark.createDataFrame([(i, r) for i, r in enumerate(rows)], "point_id bigint, line string")
@@ -73,6 +75,7 @@ def test_ratings_file_reader(spark, folder):
     assert rows == [(1, 10, 4.0), (2, 20, 3.5)]
 
 
+# Malformed files made up for the test.
 @pytest.mark.parametrize("bad", ["1\t2\n\n", "1\t2\t3\n1.5\t2\t3\n", "4294967297\t1\t3\n", "1\t2\n"])
 def test_ratings_file_reader_fails_on_bad_lines(spark, folder, bad):
     path = _write(os.path.join(folder, "bad.tsv"), "1\t10\t4\n" + bad)
