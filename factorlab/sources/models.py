@@ -19,6 +19,7 @@ from __future__ import annotations
 import datetime
 import hashlib
 import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -240,9 +241,10 @@ class ModelStore:
     """Versioned model tables under one folder.
 
     Layout: ``<root>/user_factors/<name>/v=<version>``, the same for
-    ``item_factors`` and ``centers``, plus a ``_commits`` table. A save writes
-    the version's folders first and appends its commit row last; readers only
-    load committed versions, so an unfinished or failed save is invisible.
+    ``item_factors`` and ``centers``, plus one ``_commits/<id>`` record per
+    save. A save writes the version's folders first and its commit record
+    last; readers only load committed versions, so an unfinished or failed
+    save is invisible, and saves may run side by side.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -253,10 +255,12 @@ class ModelStore:
         return f"{self.root}/{table}/{_name_folder(name)}/v={version}"
 
     def _commit(self, kind: str, name: str, version: int, saved_at) -> None:
+        # Each commit record is its own folder, so saves running side by side
+        # never write into the same output path.
         row = self.spark.createDataFrame(
             [(kind, name, int(version), saved_at)], "kind string, model_name string, version int, saved_at timestamp"
         )
-        row.coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")
+        row.coalesce(1).write.mode("errorifexists").parquet(f"{self.root}/_commits/{uuid.uuid4().hex}")
 
     def save_als(self, name: str, version: int, users: DataFrame, items: DataFrame) -> None:
         """Save factor tables (``id, features``) as ``version`` of ``name``."""
@@ -288,7 +292,7 @@ class ModelStore:
 
         if not path_exists(self.spark, f"{self.root}/_commits"):
             return None
-        return self.spark.read.parquet(f"{self.root}/_commits")
+        return self.spark.read.parquet(f"{self.root}/_commits/*")
 
     def _committed_paths(self, kind: str, table: str) -> list[str]:
         commits = self.commits()
