@@ -152,6 +152,8 @@ def top_k_by_dot(
     block_rows: int | None = None,
     approximate: bool = False,
     oversample: int = 2,
+    n_queries: int | None = None,
+    n_candidates: int | None = None,
 ) -> DataFrame:
     """The ``k`` highest-scoring candidates of the same group for each query.
 
@@ -167,10 +169,14 @@ def top_k_by_dot(
     rounding bound of the k-th score, so the result is the exact top k; with it,
     a float32 product keeps ``oversample * k`` per query, trading a small recall
     loss for less work. ``block_rows`` fixes the block side (mainly for tests).
+    ``n_queries`` / ``n_candidates`` are row counts (or upper bounds) when they
+    are already known; otherwise the inputs are counted to size the blocks.
     """
     group_cols = list(group_cols)
     key_cols = group_cols + list(query_cols)
-    qb, cb = block_counts(queries.count(), candidates.count(), block_rows)
+    nq = n_queries if n_queries is not None else queries.count()
+    nc = n_candidates if n_candidates is not None else candidates.count()
+    qb, cb = block_counts(nq, nc, block_rows)
     k_expr = F.col(k_col).cast("long") if k_col else F.lit(int(k)).cast("long")
 
     q = queries.select(
@@ -216,19 +222,21 @@ def top_k_by_dot(
     return merged.where(F.col("rank") <= limit).select(*out_cols)
 
 
-def top_items(users: DataFrame, items: DataFrame, n: int, **kw) -> DataFrame:
+def top_items(users: DataFrame, items: DataFrame, n: int, n_users: int | None = None, n_items: int | None = None,
+              **kw) -> DataFrame:
     """Best ``n`` items per user: ``user_id, rank, item_id, score``."""
     q = users.select(F.col("id").alias("user_id"), "features")
     c = items.select(F.col("id").alias("item_id"), "features")
-    out = top_k_by_dot(q, c, n, query_cols=["user_id"], cand_col="item_id", **kw)
+    out = top_k_by_dot(q, c, n, query_cols=["user_id"], cand_col="item_id", n_queries=n_users, n_candidates=n_items, **kw)
     return out.select("user_id", "rank", "item_id", "score")
 
 
-def top_users(users: DataFrame, items: DataFrame, n: int, **kw) -> DataFrame:
+def top_users(users: DataFrame, items: DataFrame, n: int, n_users: int | None = None, n_items: int | None = None,
+              **kw) -> DataFrame:
     """Best ``n`` users per item: ``item_id, rank, user_id, score``."""
     q = items.select(F.col("id").alias("item_id"), "features")
     c = users.select(F.col("id").alias("user_id"), "features")
-    out = top_k_by_dot(q, c, n, query_cols=["item_id"], cand_col="user_id", **kw)
+    out = top_k_by_dot(q, c, n, query_cols=["item_id"], cand_col="user_id", n_queries=n_items, n_candidates=n_users, **kw)
     return out.select("item_id", "rank", "user_id", "score")
 
 

@@ -204,6 +204,13 @@ class ModelTables:
         rows = table.where(_version_filter(self.latest(ALS, model_name)))
         return rows.select("model_name", "version", F.col(id_col).alias("id"), widen("features").alias("features"))
 
+    def sizes(self, model_name: str) -> tuple[int | None, int | None]:
+        """User and item factor counts of a model's latest version, from the catalog."""
+        for r in self.catalog_rows():
+            if r["kind"] == ALS and r["model_name"] == model_name:
+                return r["users"], r["items"]
+        return None, None
+
     def version_factors(self, side: str, model_name: str, version: int) -> DataFrame:
         """Factors of one given version: ``model_name, version, id, features`` (double)."""
         table, id_col = (self.user_factors, "user_id") if side == "user" else (self.item_factors, "item_id")
