@@ -75,13 +75,25 @@ def rating_file_ingest(spark: SparkSession, data_dir: str, state_dir: str | None
     )
 
 
-def point_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load raw vector lines (width 8) into a typed table and a quarantine; count rows by outcome."""
-    judged = L.judge_vector_lines(table(spark, data_dir, "point_lines"), width=8)
-    out = write_and_read(
-        judged.select("point_id", "line", "status", "features"), run_dir(spark, "point_file_ingest"), ["status"]
-    )
-    return out.groupBy("status").agg(
+def point_file_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load raw vector lines (width 8) into a typed table and a quarantine; count rows by outcome.
+
+    Valid rows go to ``<out_dir>/points`` as ``point_id, features``; rejected
+    lines go to ``<out_dir>/quarantine`` with their status. Each line is parsed
+    once, and the counts are read back from the two written tables.
+    """
+    out = out_dir or run_dir(spark, "point_file_ingest")
+    judged = L.judge_vector_lines(table(spark, data_dir, "point_lines"), width=8).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        judged.where(F.col("status") == "ok").select("point_id", "features").write.mode("overwrite").parquet(f"{out}/points")
+        judged.where(F.col("status") != "ok").select("point_id", "line", "status").write.mode("overwrite").parquet(
+            f"{out}/quarantine"
+        )
+    finally:
+        judged.unpersist()
+    points = spark.read.parquet(f"{out}/points").select(F.lit("ok").alias("status"), "point_id")
+    rejected = spark.read.parquet(f"{out}/quarantine").select("status", "point_id")
+    return points.unionByName(rejected).groupBy("status").agg(
         F.count(F.lit(1)).alias("row_count"), F.countDistinct("point_id").alias("points")
     )
 
