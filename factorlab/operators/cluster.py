@@ -45,16 +45,6 @@ def assign(df: DataFrame, centers, features: str = "features") -> DataFrame:
     ).drop("_best")
 
 
-def assign_with_table(df: DataFrame, centers: DataFrame, on: list[str], features: str = "features") -> DataFrame:
-    """Assign rows to the centers of their own model, joined on ``on``.
-
-    ``centers`` is ``on + [centers array]`` as built by ``centers_array``; it has
-    one row per model; Spark broadcasts it when its measured size is small.
-    """
-    joined = df.join(centers.select(*on, "centers"), on)
-    return assign(joined, F.col("centers"), features).drop("centers")
-
-
 def cluster_sizes(assigned: DataFrame) -> DataFrame:
     """Members per cluster (clusters without members have no row)."""
     return assigned.groupBy("cluster").agg(F.count(F.lit(1)).alias("size"))

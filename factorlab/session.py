@@ -1,21 +1,16 @@
-"""Session-level helpers: where jobs keep durable state, and size-checked broadcasts."""
+"""Session-level helpers: where jobs keep durable state, and input fingerprints."""
 
 from __future__ import annotations
 
 import hashlib
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 # Optional session setting naming a shared folder for job outputs; when unset
 # the folder named by spark.checkpoint.dir is used.
 WORK_DIR_CONF = "factorlab.work.dir"
 
-# Largest row count a lookup table may have before it is joined by shuffle
-# instead of being broadcast to every task.
-DEFAULT_BROADCAST_ROWS = 200_000
-
 
 def work_root(spark: SparkSession) -> str:
     """Shared folder for durable job state (tables, models, stream checkpoints).
@@ -55,11 +50,6 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(f"{work_root(spark)}/factorlab/checkpoints")
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Hint a broadcast only after counting the rows; larger tables keep a shuffle join."""
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

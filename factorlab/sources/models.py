@@ -108,19 +108,6 @@ def latest_als_versions(user_factors: DataFrame, item_factors: DataFrame) -> Dat
     return _highest(als_versions(user_factors, item_factors)).select("model_name", "version")
 
 
-def latest_factors(
-    user_factors: DataFrame, item_factors: DataFrame, side: str, model_name: str | None = None
-) -> DataFrame:
-    """Factor rows of the latest version: ``model_name, version, id, features`` (double)."""
-    table, id_col = (user_factors, "user_id") if side == "user" else (item_factors, "item_id")
-    versions = latest_als_versions(user_factors, item_factors)
-    if model_name is not None:
-        table = table.where(F.col("model_name") == model_name)
-        versions = versions.where(F.col("model_name") == model_name)
-    rows = table.join(versions, ["model_name", "version"], "left_semi")
-    return rows.select("model_name", "version", F.col(id_col).alias("id"), widen("features").alias("features"))
-
-
 def latest_centers(centers: DataFrame, model_name: str | None = None) -> DataFrame:
     """Centers of each k-means model at its highest version: ``model_name, version, cluster, center``."""
     if model_name is not None:
