@@ -147,3 +147,18 @@ def test_tuning_marks_exactly_the_lowest_error(spark, sf0001):
     assert len(grid) == 9 and sum(r["best"] for r in grid) == 1
     best = next(r for r in grid if r["best"])
     assert best["rmse"] == min(r["rmse"] for r in grid)
+
+
+def test_score_one_fails_loudly_on_unknown_ids(spark, sf0001):
+    assert recommend.score_one(spark, sf0001).count() == 1
+    with pytest.raises(KeyError):
+        recommend.score_one(spark, sf0001, item_id=2_000_000_000)
+    with pytest.raises(KeyError):
+        recommend.score_one(spark, sf0001, model="no-such-model")
+
+
+def test_assign_one_checks_the_vector_width(spark, sf0001):
+    r = clustering.assign_one(spark, sf0001).first()
+    assert r["model_name"] == "pts" and r["sq_dist"] >= 0
+    with pytest.raises(ValueError):
+        clustering.assign_one(spark, sf0001, vector=[0.0, 1.0, 2.0])
