@@ -6,7 +6,6 @@ from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -63,9 +62,3 @@ def join_sets(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
         np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
         while ((up := root[root]) != root).any():
             root[:] = up
-
-
-def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """All rows of a task as one table; nothing if it has none."""
-    if rows := [b for b in batches if len(b)]:
-        yield pa.Table.from_batches(rows)

@@ -13,8 +13,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Bytes of text tokenized at a time, and distinct words whose ids a worker keeps.
-CHUNK_BYTES = 4_000_000
+from factorlab.llm.batches import chunks
+
+# Distinct words whose ids a worker keeps.
 KEPT_WORDS = 1_000_000
 
 
@@ -68,13 +69,6 @@ def _tokenizer(data: bytes) -> WordTokenizer:
     return WordTokenizer(data)
 
 
-def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[slice]:
-    """Slices of ``texts`` that hold about ``size`` bytes each, one text at least."""
-    part = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False)) // size
-    cuts = [0, *(np.flatnonzero(np.diff(part)) + 1), len(texts)]
-    return (slice(a, b) for a, b in zip(cuts[:-1], cuts[1:]) if b > a)
-
-
 def binary_pieces(length: int, longest: int) -> list[tuple[int, int]]:
     """``(start, length)`` of pieces whose lengths are powers of two, longest first."""
     pieces, start = [], 0
@@ -107,9 +101,9 @@ def pack(docs: DataFrame, tokenizer_path: str, *, longest: int = 2048, end_id: i
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer = _tokenizer(vocabulary.value)
         for batch in batches:
-            for part in chunks(batch["text"]):
+            for part, texts in chunks(batch["text"]):
                 rows = []
-                for k, ids in enumerate(tokenizer.encode(batch["text"][part]), part.start):
+                for k, ids in enumerate(tokenizer.encode(texts), part.start):
                     ids = np.append(ids, np.array([end_id], "<u4"))
                     rows += [(k, a, n, ids[a : a + n].tobytes(), len(ids)) for a, n in binary_pieces(len(ids), longest)]
                 doc, start, length, tokens, total = zip(*rows)

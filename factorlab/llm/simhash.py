@@ -10,7 +10,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factorlab.llm.buckets import block_keys, close_pairs, gather, join_sets
+from factorlab.llm.batches import gather
+from factorlab.llm.buckets import block_keys, close_pairs, join_sets
 from factorlab.llm.components import components
 from factorlab.llm.storage import stored
 

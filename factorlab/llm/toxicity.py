@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factorlab.llm.packing import chunks
+from factorlab.llm.batches import chunks
 from factorlab.llm.storage import stored
 
 # Labelled documents that serve as examples, and terms of the vocabulary. Together they bound the index.
@@ -156,11 +156,11 @@ def choose_terms(texts: DataFrame, size: int) -> list[str]:
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words, offsets = words_of(batch["text"])
-            label = batch["toxic"].to_numpy()
-            for i, (a, b) in enumerate(zip(offsets[:-1], offsets[1:])):
-                own = pc.drop_null(pa.concat_arrays(terms_of(words[a:b].unique()))).unique()
-                yield pa.RecordBatch.from_arrays([own, pa.array(np.full(len(own), label[i], np.int32))], ["term", "toxic"])
+            for part, own in chunks(batch["text"]):
+                words, offsets = words_of(own)
+                for a, b, label in zip(offsets[:-1], offsets[1:], batch["toxic"][part].to_pylist()):
+                    held = pc.drop_null(pa.concat_arrays(terms_of(words[a:b].unique()))).unique()
+                    yield pa.RecordBatch.from_arrays([held, pa.array(np.full(len(held), label, np.int32))], ["term", "toxic"])
 
     total = texts.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("toxic"), F.lit(0)).alias("t")).first()
     n, t = total["n"], total["t"]
@@ -197,8 +197,8 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, *, examples: int = EXAM
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in chunks(batch["text"]):
-                doc, term, count = finder.count(batch["text"][part])
+            for part, own in chunks(batch["text"]):
+                doc, term, count = finder.count(own)
                 ends = np.searchsorted(doc, np.arange(part.stop - part.start + 1))
                 lists = [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(x, pa.int32())) for x in (term, count)]
                 yield pa.RecordBatch.from_arrays([batch["doc_id"][part], batch["row_key"][part], *lists], ["doc_id", "row_key", "terms", "counts"])

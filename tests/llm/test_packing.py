@@ -1,10 +1,12 @@
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from factorlab.llm.packing import binary_pieces, pack
+from factorlab.llm.batches import chunks
+from factorlab.llm.packing import WordTokenizer, binary_pieces, pack
 
 from tests.llm.data import docs
 
@@ -35,3 +37,10 @@ def test_binary_pieces():
 def test_longest_must_be_a_power_of_two(spark):
     with pytest.raises(ValueError):
         pack(docs(spark, ["a"]), PATH, longest=1000)
+
+
+def test_words_beyond_ascii_stay_whole_in_every_part():
+    texts = pa.array([f"à la façon {i}, ça Été." for i in range(50)])
+    tokenizer = WordTokenizer(open(PATH, "rb").read())
+    got = [ids.tolist() for _, part in chunks(texts, 200) for ids in tokenizer.encode(part)]
+    assert got == [e.ids for e in tokenizer.tokenizer.encode_batch(texts.to_pylist(), add_special_tokens=False)]
