@@ -9,10 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# An id: optional sign and decimal digits.
-INT_TOKEN = r"^[+-]?[0-9]+$"
+# An id: optional sign and decimal digits. ``\z`` is the very end; ``$`` would also accept a final line end.
+INT_TOKEN = r"^[+-]?[0-9]+\z"
 # A decimal number: optional sign, digits with an optional point, optional exponent.
-DECIMAL_TOKEN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_TOKEN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 _INF = float("inf")
 

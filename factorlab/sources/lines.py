@@ -10,13 +10,15 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factorlab.functions.parsing import is_finite_decimal, is_int32, strip_trailing, trim_spaces
+from factorlab.functions.parsing import INT_TOKEN, is_finite_decimal, is_int32, strip_trailing, trim_spaces
 
 # Rejection reasons of a rating line, in the order they are checked.
 RATING_REASONS = ("blank", "too_few_fields", "bad_id", "bad_rating")
+# Epoch seconds from the start of year 1 to the end of year 9999.
+EPOCH_RANGE = (-62_135_596_800, 253_402_300_799)
 # Outcomes of a vector line, in the order they are checked.
 VECTOR_STATUSES = ("ok", "blank", "bad_token", "bad_width")
 
@@ -41,7 +43,8 @@ def judge_rating_lines(lines: DataFrame, line_col: str = "line", sep: str = "\t"
 
     Trailing carriage returns, tabs and spaces are removed and the rest is split
     on tabs. The first failing check names the reason; fields after the third are
-    ignored except that a decimal-integer fourth field is read as epoch seconds.
+    ignored except that a decimal-integer fourth field is read as epoch seconds
+    (null outside the years 1 to 9999).
     Each stage is its own projection, so the parsing runs once per line.
     ``sep`` may be any literal separator (``"::"`` and ``","`` files work too).
     """
@@ -54,7 +57,8 @@ def judge_rating_lines(lines: DataFrame, line_col: str = "line", sep: str = "\t"
     )
     judged = t.select("*", reason.alias("reason")).select("*", F.col("reason").isNull().alias("_ok"))
     ok = F.col("_ok")
-    epoch = F.when(F.col("_t").rlike(r"^[+-]?[0-9]+$"), F.col("_t").try_cast("bigint"))
+    seconds = F.when(F.col("_t").rlike(INT_TOKEN), F.col("_t").try_cast("bigint"))
+    epoch = F.when(seconds.between(*EPOCH_RANGE), seconds)
     return judged.select(
         "*",
         F.when(ok, F.col("_u").cast("int").cast("bigint")).alias("user_id"),
@@ -137,13 +141,6 @@ def _text(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).withColumnRenamed("value", "line")
 
 
-def _fail_on(df: DataFrame, bad: Column, message: str) -> DataFrame:
-    """Materialized check: evaluating any row with ``bad`` true fails the job."""
-    return df.withColumn("_check", F.when(bad, F.raise_error(F.concat(F.lit(message + ": "), F.col("line"))))).drop(
-        "_check"
-    )
-
-
 def read_ratings_file(spark: SparkSession, path: str, sep: str = "\t") -> DataFrame:
     """Strictly read ``user, item, rating[, ...]`` files split on ``sep``; a bad line fails the job."""
     judged = judge_rating_lines(_text(spark, path), sep=sep)

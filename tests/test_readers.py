@@ -131,3 +131,13 @@ def test_other_rating_separators(spark, folder):
     assert sorted(tuple(r) for r in L.read_ratings_file(spark, colon, sep="::").collect()) == [(1, 10, 5.0), (2, 20, 3.0)]
     assert sorted(tuple(r) for r in L.read_ratings_file(spark, comma, sep=",").collect()) == [(1, 1, 5.0), (1, 2, 1.0)]
     assert sorted(tuple(r) for r in L.read_pairs_file(spark, colon, sep="::").collect()) == [(1, 10), (2, 20)]
+
+
+def test_line_ends_inside_tokens_and_impossible_times(spark):
+    # Deliberately malformed lines, made up for the test.
+    lines = ["5\r\t3\t4", "5\t3\t4\t99999999999999", "5\t3\t4\t" + "9" * 30, "5\t3\t4\t0\r"]
+    got = L.judge_rating_lines(spark.createDataFrame([(x,) for x in lines], "line string")).collect()
+    assert [r["reason"] for r in got] == ["bad_id", None, None, None]
+    assert [r["rated_at"] is None for r in got] == [True, True, True, False]
+    vectors = spark.createDataFrame([("1 2 3\r",), ("1 2 3 ",)], "line string")
+    assert [r["status"] for r in L.judge_vector_lines(vectors, width=3).collect()] == ["bad_token", "ok"]
