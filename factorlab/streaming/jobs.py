@@ -16,10 +16,6 @@ from factorlab.sources.models import centers_array
 from factorlab.sources.tables import read_table, table_path
 from factorlab.streaming.common import read_parquet_stream, run_all, to_table
 
-# How far behind its neighbours a request may arrive and still be answered;
-# deduplication state older than this is dropped.
-REQUEST_LATENESS = "7 days"
-
 
 def rating_lines_stream_ingest(spark: SparkSession, data_dir: str, source: str | None = None) -> DataFrame:
     """Ingest rating lines as they arrive into a typed table and a quarantine.
@@ -68,9 +64,10 @@ ANSWER_COLUMNS = ["request_id", "route", "model_name", "version", "score", "clus
 def request_stream_answers(spark: SparkSession, data_dir: str, source: str | None = None) -> DataFrame:
     """Answer forecast and predict requests from the request log read as a stream.
 
-    Repeated deliveries are dropped across batches by request id (state kept
-    for ``REQUEST_LATENESS`` of event time); models are read as saved when the
-    run starts. Rejected requests go to a quarantine with their status.
+    Repeated deliveries are dropped across batches by request id, however late
+    they come. The ids seen so far stay in the query's state, so nothing is too
+    late to be answered; for long logs choose the RocksDB state store. Models are
+    read as saved when the run starts. Rejected requests go to a quarantine with their status.
     Returns the answers table.
     """
     src = source or table_path(data_dir, "api_requests")
@@ -82,7 +79,7 @@ def request_stream_answers(spark: SparkSession, data_dir: str, source: str | Non
     centers = centers_array(m.latest_centers())
 
     stream = read_parquet_stream(spark, src, schema)
-    unique = stream.withWatermark("received_at", REQUEST_LATENESS).dropDuplicatesWithinWatermark(["request_id"])
+    unique = stream.dropDuplicates(["request_id"])
     validated = Q.validate_requests(Q.parse_requests(unique), catalog, user_keys, item_keys, files)
 
     forecasts = Q.forecast_answers(validated, users, items).select(

@@ -4,9 +4,12 @@ import os
 import shutil
 import tempfile
 
+import pandas as pd
+import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from factorlab.session import job_dir
 from factorlab.sources import lines as L
 from factorlab.streaming import jobs
 
@@ -66,3 +69,20 @@ def test_request_stream_equals_batch_answers(spark, sf0001):
         r["request_id"]: r["cluster"] for r in predictions.collect()
     }
     assert streamed.where(F.col("request_id").isNull()).count() == 0
+
+
+def test_requests_that_arrive_months_late_are_answered_once(spark, sf0001):
+    data = _copy_tables(sf0001, ["api_requests", "user_factors", "item_factors", "saved_centers", "rating_lines"])
+    landing = tempfile.mkdtemp(prefix="factorlab-late-")
+    # Made-up requests: two good ones, one of them late and repeated, and a late bad one.
+    vector = "[" + ",".join(["1.0"] * 8) + "]"
+    good = '{"name": "pts", "vector": %s}' % vector
+    files = [[(1, "2025-06-30", good)], [(2, "2025-01-01", good), (3, "2025-01-02", "{")], [(2, "2025-01-01", good), (3, "2025-01-02", "{")]]
+    schema = pq.read_schema(os.path.join(data, "api_requests.parquet"))
+    for k, rows in enumerate(files):
+        frame = pd.DataFrame([(i, pd.Timestamp(day), "/kmeans/predict", body) for i, day, body in rows], columns=["request_id", "received_at", "route", "body"])
+        pq.write_table(pa.Table.from_pandas(frame[schema.names], preserve_index=False).cast(schema), os.path.join(landing, f"part-{k}.parquet"))
+        answers = jobs.request_stream_answers(spark, data, source=landing)
+    assert sorted(r["request_id"] for r in answers.collect()) == [1, 2]
+    quarantine = job_dir(spark, "request_stream_answers", landing) + "/quarantine"
+    assert [r["request_id"] for r in spark.read.parquet(quarantine).collect()] == [3]
