@@ -23,6 +23,7 @@ BLOCK = 64
 CHANCE = 28
 # A term is a whole word or the beginning of one, which finds inflected and compound forms.
 STEMS = (4, 5)
+BLOCKS_AT_ONCE = 8
 
 
 class TermFinder:
@@ -65,9 +66,7 @@ class Index:
     ids: list
     labels: np.ndarray
     idf: np.ndarray
-    weights: np.ndarray  # postings in order of term, then example
-    examples: np.ndarray
-    starts: np.ndarray  # first posting of each (term, block)
+    postings: np.ndarray  # weights by block, term and place in the block
     most: np.ndarray  # terms x blocks
     slope: float = 1.0
     shift: float = 0.0
@@ -80,20 +79,21 @@ class Index:
         is less than the k-th best cosine found, so the result is exact.
         """
         bound = weights @ self.most[terms]
+        order = np.argsort(-bound, kind="stable")
         best, scores = np.empty(0, np.int64), np.empty(0)
-        for block in np.argsort(-bound, kind="stable"):
-            if bound[block] <= 0 or (len(best) == k and bound[block] < scores[-1] - 1e-9):
+        for start in range(0, len(order), BLOCKS_AT_ONCE):
+            blocks = order[start : start + BLOCKS_AT_ONCE]
+            if bound[blocks[0]] <= 0 or (len(best) == k and bound[blocks[0]] < scores[-1] - 1e-9):
                 break
-            sums = np.zeros(BLOCK)
-            for term, weight in zip(terms, weights):
-                at = slice(self.starts[term, block], self.starts[term, block + 1])
-                sums[self.examples[at] - block * BLOCK] += weight * self.weights[at]
-            here = np.flatnonzero(sums > 0)
-            here = here[here + block * BLOCK != but]
-            best, scores = np.append(best, here + block * BLOCK), np.append(scores, sums[here])
-            order = np.lexsort((best, -scores))[:k]
-            best, scores = best[order], scores[order]
-        return best, scores
+            sums = weights @ self.postings[blocks[:, None], terms]
+            block, place = np.nonzero(sums > 0)
+            found, near = blocks[block] * BLOCK + place, sums[block, place]
+            best, scores = np.append(best, found[found != but]), np.append(scores, near[found != but])
+            if len(best) > k:
+                top = np.lexsort((best, -np.round(scores, 12)))[:k]
+                best, scores = best[top], scores[top]
+        top = np.lexsort((best, -np.round(scores, 12)))
+        return best[top], scores[top]
 
     def vote(self, best: np.ndarray, scores: np.ndarray) -> float:
         """Share of toxic neighbours, each weighted by its cosine; one more vote is the base rate."""
@@ -111,18 +111,12 @@ class Index:
 def build_index(ids: list, labels: np.ndarray, vectors: list[tuple[np.ndarray, np.ndarray]], idf: np.ndarray) -> Index:
     """Index examples given as ``(terms, counts)`` and fit the calibration on votes without the example itself."""
     blocks = max(1, -(-len(ids) // BLOCK))
-    index = Index(ids, labels, idf, np.empty(0), np.empty(0, np.int64), np.zeros((len(idf), blocks + 1), np.int64), np.zeros((len(idf), blocks)))
-    if not len(ids):
-        return index
+    postings = np.zeros((blocks, len(idf), BLOCK))
+    index = Index(ids, labels, idf, postings, np.zeros((len(idf), blocks)))
     units = [index.vector(t, c) for t, c in vectors]
-    terms, weights = np.concatenate([t for t, _ in vectors]), np.concatenate(units)
-    example = np.repeat(np.arange(len(ids)), [len(t) for t, _ in vectors])
-    order = np.lexsort((example, terms))
-    terms, index.weights, index.examples = terms[order], weights[order], example[order]
-    cells = terms * blocks + index.examples // BLOCK
-    np.maximum.at(index.most.reshape(-1), cells, index.weights)
-    edges = np.searchsorted(cells, np.arange(len(idf) * blocks + 1))
-    index.starts[:, :-1], index.starts[:, -1] = edges[:-1].reshape(-1, blocks), edges[blocks::blocks]
+    for i, ((terms, _), unit) in enumerate(zip(vectors, units)):
+        postings[i // BLOCK, terms, i % BLOCK] = unit
+    index.most = postings.max(axis=2).T.copy()
     bare = np.array([len(t) == 0 for t, _ in vectors])
     # The base rate is that of examples that hold no term at all.
     index.base = float((labels[bare].sum() + 0.5) / (bare.sum() + 1)) if bare.any() else float(labels.mean())
@@ -173,6 +167,17 @@ def choose_terms(texts: DataFrame, size: int) -> list[str]:
     return [r["term"] for r in ranked.select("term").collect()]
 
 
+def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many of a task's documents each term occurs."""
+    counts = np.zeros(0, np.int64)
+    for batch in batches:
+        own = np.bincount(batch["terms"].flatten().to_numpy())
+        own[: len(counts)] += counts[: len(own)]
+        counts = np.append(own, counts[len(own) :])
+    terms = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(terms, pa.int32()), pa.array(counts[terms], pa.int64())], ["term", "n"])
+
+
 def score_toxicity(docs: DataFrame, labelled: DataFrame, *, examples: int = EXAMPLES, terms: int = TERMS) -> DataFrame:
     """Score each document by the labels of the examples nearest to it in TF-IDF cosine.
 
@@ -205,7 +210,7 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, *, examples: int = EXAM
 
     shape = f"doc_id {kind}, row_key long, terms array<int>, counts array<int>"
     rows = stored(texts.mapInArrow(vectors, shape), "toxicity_vectors")
-    found = {r["term"]: r["n"] for r in rows.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n")).collect()}
+    found = {r["term"]: r["n"] for r in rows.select("terms").mapInArrow(frequencies, "term int, n long").groupBy("term").agg(F.sum("n").alias("n")).collect()}
     idf = np.log((rows.count() + 1) / (np.array([found.get(i, 0) for i in range(len(finder.values))], float) + 1)) + 1
     known = taught.mapInArrow(vectors, shape).join(F.broadcast(chosen), "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").toArrow()
     pairs = [(np.array(t, np.int64), np.array(c, np.int64)) for t, c in zip(known["terms"].to_pylist(), known["counts"].to_pylist())]
@@ -216,17 +221,20 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, *, examples: int = EXAM
     def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fit = index.value
         for batch in batches:
-            score, evidence = [], []
-            for terms, counts in zip(batch["terms"], batch["counts"]):
+            known = {}  # many documents hold the same few terms
+            pairs = [(tuple(t), tuple(c)) for t, c in zip(batch["terms"].to_pylist(), batch["counts"].to_pylist())]
+            for terms, counts in set(pairs):
                 if fit is None:
-                    best, near, vote = [], [], None
-                else:
-                    own = terms.values.to_numpy().astype(np.int64)
-                    best, near = fit.nearest(own, fit.vector(own, counts.values.to_numpy()))
-                    vote = fit.vote(best, near)
-                score.append(0.0 if vote is None else fit.probability(vote))
-                evidence.append([{"doc_id": fit.ids[i], "cosine": float(c), "toxic": int(fit.labels[i])} for i, c in zip(best[:3], near[:3])])
+                    known[terms, counts] = 0.0, []
+                    continue
+                own = np.array(terms, np.int64)
+                best, near = fit.nearest(own, fit.vector(own, np.array(counts, np.int64)))
+                shown = [{"doc_id": fit.ids[i], "cosine": float(c), "toxic": int(fit.labels[i])} for i, c in zip(best[:3], near[:3])]
+                known[terms, counts] = fit.probability(fit.vote(best, near)), shown
+            score, evidence = [known[p][0] for p in pairs], [known[p][1] for p in pairs]
             own = pa.list_(pa.struct([("doc_id", batch.schema.field("doc_id").type), ("cosine", pa.float64()), ("toxic", pa.int32())]))
             yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["row_key"], pa.array(score, pa.float64()), pa.array(evidence, own)], ["doc_id", "row_key", "score", "evidence"])
 
-    return rows.mapInArrow(scores, f"doc_id {kind}, row_key long, score double, evidence array<struct<doc_id:{kind},cosine:double,toxic:int>>")
+    # The vectors are small but take long to score, so they are dealt out to more tasks than their size asks for.
+    spread = rows.repartition(4 * spark.sparkContext.defaultParallelism)
+    return spread.mapInArrow(scores, f"doc_id {kind}, row_key long, score double, evidence array<struct<doc_id:{kind},cosine:double,toxic:int>>")
