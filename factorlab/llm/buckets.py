@@ -12,19 +12,27 @@ from pyspark.sql import functions as F
 WORD = 64
 
 
-def block_keys(fingerprint: Column, distance: int, blocks: int) -> Column:
-    """Keys of which two fingerprints share at least one if they differ in ``distance`` bits or fewer.
+def block_masks(distance: int, blocks: int) -> list[int]:
+    """Bits of which two fingerprints share those of at least one mask if they differ in ``distance`` or fewer.
 
     The bits form ``blocks`` blocks. That many differing bits leave ``blocks - distance`` of them
-    untouched, so each choice of so many blocks gives a key.
+    untouched, so each choice of so many blocks gives a mask.
     """
     edges = [round(WORD * i / blocks) for i in range(blocks + 1)]
-    keys = []
-    for n, chosen in enumerate(combinations(range(blocks), blocks - distance)):
-        mask = sum(((1 << (edges[i + 1] - edges[i])) - 1) << edges[i] for i in chosen)
-        signed = mask - (1 << WORD) if mask >> (WORD - 1) else mask
-        keys.append(F.xxhash64(F.lit(n), fingerprint.bitwiseAND(F.lit(signed).cast("long"))))
-    return F.array(*keys)
+    parts = [(1 << b) - (1 << a) for a, b in zip(edges[:-1], edges[1:])]
+    return [sum(chosen) for chosen in combinations(parts, blocks - distance)]
+
+
+def block_keys(fingerprint: Column, masks: list[int]) -> Column:
+    """One key for each mask: its number and the fingerprint's bits under it."""
+    signed = [m - (1 << WORD) if m >> (WORD - 1) else m for m in masks]
+    return F.array(*[F.xxhash64(F.lit(n), fingerprint.bitwiseAND(F.lit(m).cast("long"))) for n, m in enumerate(signed)])
+
+
+def first_shared(a: np.ndarray, b: np.ndarray, masks: list[int]) -> np.ndarray:
+    """Number of the first mask under which ``a[i]`` and ``b[i]`` are equal, so that a pair counts once."""
+    apart = a ^ b
+    return np.argmax([(apart & np.uint64(m)) == 0 for m in masks], axis=0)
 
 
 def close_pairs(keys: np.ndarray, prints: np.ndarray, distance: int, pivots: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factorlab.llm.batches import gather
-from factorlab.llm.buckets import block_keys, close_pairs, join_sets
+from factorlab.llm.buckets import block_keys, block_masks, close_pairs, join_sets
 from factorlab.llm.components import components
 from factorlab.llm.storage import stored
 
@@ -76,7 +76,7 @@ def near_duplicates(docs: DataFrame, *, shingle: int = 3, distance: int = 2, blo
     # The smallest id of each fingerprint, then of each group; a null id comes last.
     least = F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "row_key"))
     firsts = stored(rows.groupBy("fingerprint").agg(least.alias("first")), "fingerprint_firsts")
-    keys = firsts.select("fingerprint", F.explode(block_keys(F.col("fingerprint"), distance, blocks)).alias("key"))
+    keys = firsts.select("fingerprint", F.explode(block_keys(F.col("fingerprint"), block_masks(distance, blocks))).alias("key"))
     groups = components(keys.repartition("key").mapInArrow(links, "a long, b long"))
     rooted = firsts.join(groups, F.col("fingerprint") == F.col("node"), "left").select("fingerprint", "first", F.coalesce("root", "fingerprint").alias("root"))
     heads = rooted.groupBy("root").agg(F.min("first").alias("head"))
