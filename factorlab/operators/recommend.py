@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from factorlab.functions.vectors import dot
+from factorlab.functions.vectors import checked_dot
 
 # Scores one task holds at a time in a top-N block product (8 bytes each, plus
 # the same again for selection), and the side of a square block.
@@ -28,12 +28,13 @@ def score_pairs(pairs: DataFrame, users: DataFrame, items: DataFrame, keep: tupl
     """Score ``pairs(user_id, item_id, ...)`` with factor tables ``(id, features)``.
 
     Inner joins drop pairs whose user or item has no factors; repeated pairs
-    stay repeated. Columns in ``keep`` are carried through.
+    stay repeated. Columns in ``keep`` are carried through. Vectors of unequal
+    width fail the job.
     """
     u = users.select(F.col("id").alias("user_id"), F.col("features").alias("_uf"))
     i = items.select(F.col("id").alias("item_id"), F.col("features").alias("_if"))
     joined = pairs.join(u, "user_id").join(i, "item_id")
-    return joined.select(*keep, "user_id", "item_id", dot(F.col("_uf"), F.col("_if")).alias("score"))
+    return joined.select(*keep, "user_id", "item_id", checked_dot(F.col("_uf"), F.col("_if"), "user and item factors").alias("score"))
 
 
 def block_scorer(key_cols: list[str], cand_col: str, out_cols: list[str], approximate: bool, oversample: int):

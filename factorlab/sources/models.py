@@ -103,20 +103,6 @@ def model_catalog(
     return als.unionByName(km)
 
 
-def latest_als_versions(user_factors: DataFrame, item_factors: DataFrame) -> DataFrame:
-    """``model_name, version`` of every factorization model at the version a reader loads."""
-    return _highest(als_versions(user_factors, item_factors)).select("model_name", "version")
-
-
-def latest_centers(centers: DataFrame, model_name: str | None = None) -> DataFrame:
-    """Centers of each k-means model at its highest version: ``model_name, version, cluster, center``."""
-    if model_name is not None:
-        centers = centers.where(F.col("model_name") == model_name)
-    top = centers.groupBy("model_name").agg(F.max("version").alias("version"))
-    rows = centers.join(top, ["model_name", "version"], "left_semi")
-    return rows.select("model_name", "version", "cluster", widen("center").alias("center"))
-
-
 def centers_array(centers: DataFrame) -> DataFrame:
     """One row per ``model_name, version`` with all centers as ``array<struct<cluster, center>>``.
 

@@ -74,6 +74,14 @@ def test_unequal_widths_fail(spark):
         df.select(checked_dot(F.col("a"), F.col("b"))).collect()
 
 
+def test_pairs_of_unequal_factors_fail(spark):
+    side = "id bigint, features array<double>"
+    users, items = spark.createDataFrame([(1, [1.0, 2.0])], side), spark.createDataFrame([(7, [1.0])], side)
+    pairs = spark.createDataFrame([(1, 7)], "user_id bigint, item_id bigint")
+    with pytest.raises(Exception, match="differ in width"):
+        R.score_pairs(pairs, users, items).collect()
+
+
 def _brute_force(users, items, k):
     out = {}
     for uid, u in users:
