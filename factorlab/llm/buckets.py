@@ -45,8 +45,10 @@ def close_pairs(keys: np.ndarray, prints: np.ndarray, distance: int, pivots: np.
     """
     if not len(keys):
         return
-    first = np.bitwise_count(prints ^ pivots[0])
-    order = np.lexsort((first, keys))
+    order = np.argsort(keys)
+    twin = np.append(keys[order[1:]] == keys[order[:-1]], False)
+    order = order[twin | np.roll(twin, 1)]  # most rows are alone with their key
+    order = order[np.lexsort((np.bitwise_count(prints[order] ^ pivots[0]), keys[order]))]
     keys, prints = keys[order], prints[order]
     table = np.bitwise_count(prints[:, None] ^ pivots[None, :]).astype(np.int8)
     left, step = np.arange(len(keys)), 1
