@@ -53,11 +53,20 @@ def cold_start_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         covered(titles, "item_id", items, "titles"), ["model_name", "version"]
     )
     rows = table(spark, data_dir, "ratings").select("user_id", "item_id")
+
+    def knowing(keys: DataFrame, key: str, name: str) -> DataFrame:
+        """The models that know each id, in one sorted list."""
+        return keys.groupBy(key).agg(F.array_sort(F.collect_set(F.struct("model_name", "version"))).alias(name))
+
+    # A rating meets one list per side; equal pairs of lists are counted before any model is unfolded.
     scored = (
-        rows.join(users, "user_id")
-        .join(items, ["model_name", "version", "item_id"])
-        .groupBy("model_name", "version")
-        .agg(F.count(F.lit(1)).alias("rating_rows_scored"))
+        rows.join(knowing(users, "user_id", "by_user"), "user_id")
+        .join(knowing(items, "item_id", "by_item"), "item_id")
+        .groupBy("by_user", "by_item")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .select(F.explode(F.array_intersect("by_user", "by_item")).alias("model"), "n")
+        .groupBy("model.model_name", "model.version")
+        .agg(F.sum("n").alias("rating_rows_scored"))
     )
     return (
         out.join(scored, ["model_name", "version"], "left")

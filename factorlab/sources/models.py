@@ -124,15 +124,19 @@ CATALOG_SCHEMA = (
 )
 
 
-def _version_filter(pairs: list[tuple[str, int]]):
-    """Predicate selecting the given (model_name, version) pairs; pushed down to the scan."""
-    if not pairs:
-        return F.lit(False)
-    cond = None
+# Model versions that are written into the plan as a filter; more of them are joined as a table.
+FILTERED_VERSIONS = 20
+
+
+def _of_versions(table: DataFrame, pairs: list[tuple[str, int]]) -> DataFrame:
+    """Rows of the given (model_name, version) pairs; a filter on few of them reaches the scan."""
+    if len(pairs) > FILTERED_VERSIONS:
+        wanted = table.sparkSession.createDataFrame(pairs, "model_name string, version int")
+        return table.join(wanted, ["model_name", "version"], "left_semi")
+    cond = F.lit(False)
     for name, version in pairs:
-        c = (F.col("model_name") == F.lit(name)) & (F.col("version") == F.lit(int(version)))
-        cond = c if cond is None else cond | c
-    return cond
+        cond = cond | ((F.col("model_name") == F.lit(name)) & (F.col("version") == F.lit(int(version))))
+    return table.where(cond)
 
 
 class ModelTables:
@@ -174,7 +178,7 @@ class ModelTables:
     def factors(self, side: str, model_name: str | None = None) -> DataFrame:
         """Latest-version factors: ``model_name, version, id, features`` (double)."""
         table, id_col = (self.user_factors, "user_id") if side == "user" else (self.item_factors, "item_id")
-        rows = table.where(_version_filter(self.latest(ALS, model_name)))
+        rows = _of_versions(table, self.latest(ALS, model_name))
         return rows.select("model_name", "version", F.col(id_col).alias("id"), widen("features").alias("features"))
 
     def sizes(self, model_name: str) -> tuple[int | None, int | None]:
@@ -187,7 +191,7 @@ class ModelTables:
     def version_factors(self, side: str, model_name: str, version: int) -> DataFrame:
         """Factors of one given version: ``model_name, version, id, features`` (double)."""
         table, id_col = (self.user_factors, "user_id") if side == "user" else (self.item_factors, "item_id")
-        rows = table.where(_version_filter([(model_name, version)]))
+        rows = _of_versions(table, [(model_name, version)])
         return rows.select("model_name", "version", F.col(id_col).alias("id"), widen("features").alias("features"))
 
     def complete_versions(self, model_name: str) -> list[int]:
@@ -197,7 +201,7 @@ class ModelTables:
 
     def latest_centers(self, model_name: str | None = None) -> DataFrame:
         """Latest-version centers: ``model_name, version, cluster, center``."""
-        rows = self.centers.where(_version_filter(self.latest(KMEANS, model_name)))
+        rows = _of_versions(self.centers, self.latest(KMEANS, model_name))
         return rows.select("model_name", "version", "cluster", widen("center").alias("center"))
 
     def load_centers(self, model_name: str) -> tuple[int, list[tuple[int, list[float]]]]:

@@ -4,7 +4,7 @@ import tempfile
 
 import pytest
 
-from factorlab.sources.models import ModelStore, model_catalog
+from factorlab.sources.models import ModelStore, ModelTables, model_catalog
 
 
 def test_save_reload_and_replace(spark):
@@ -41,3 +41,14 @@ def test_catalog_picks_the_latest_complete_version(spark):
     assert (cat["a"]["version"], cat["a"]["users"], cat["a"]["items"], cat["a"]["width"]) == (2, 1, 2, 2)
     assert cat["b"]["version"] is None
     assert (cat["k"]["kind"], cat["k"]["version"], cat["k"]["centers"]) == ("kmeans", 2, 2)
+
+
+def test_thousands_of_model_names_resolve(spark, tmp_path):
+    """Every name has two versions, of which only the later is read."""
+    rows = spark.range(10_000).selectExpr("concat('m', id % 5000) AS model_name", "cast(1 + id div 5000 AS int) AS version", "id", "timestamp'2024-01-01' AS saved_at")
+    for side in ("user", "item"):
+        rows.selectExpr("model_name", "version", f"id AS {side}_id", "array(0.5F) AS features", "saved_at").write.parquet(f"{tmp_path}/{side}_factors.parquet")
+    rows.selectExpr("model_name || 'k' AS model_name", "version", "0 AS cluster", "array(1D) AS center", "saved_at").write.parquet(f"{tmp_path}/saved_centers.parquet")
+    tables = ModelTables(spark, str(tmp_path))
+    for found in (tables.factors("user"), tables.factors("item"), tables.latest_centers()):
+        assert found.selectExpr("count(*)", "count(DISTINCT model_name)", "min(version)").first()[:] == (5000, 5000, 2)
