@@ -162,3 +162,10 @@ def test_assign_one_checks_the_vector_width(spark, sf0001):
     assert r["model_name"] == "pts" and r["sq_dist"] >= 0
     with pytest.raises(ValueError):
         clustering.assign_one(spark, sf0001, vector=[0.0, 1.0, 2.0])
+
+
+def test_score_maps_hold_each_members_recommendations(spark, sf001):
+    listed = {}
+    for r in recommend.top_items_for_users(spark, sf001, n=20).collect():
+        listed.setdefault(r["user_id"], {})[r["item_id"]] = r["score"]
+    assert listed and {r["user_id"]: r["scores"] for r in recommend.score_maps(spark, sf001).collect()} == listed
