@@ -29,12 +29,6 @@ def block_keys(fingerprint: Column, masks: list[int]) -> Column:
     return F.array(*[F.xxhash64(F.lit(n), fingerprint.bitwiseAND(F.lit(m).cast("long"))) for n, m in enumerate(signed)])
 
 
-def first_shared(a: np.ndarray, b: np.ndarray, masks: list[int]) -> np.ndarray:
-    """Number of the first mask under which ``a[i]`` and ``b[i]`` are equal, so that a pair counts once."""
-    apart = a ^ b
-    return np.argmax([(apart & np.uint64(m)) == 0 for m in masks], axis=0)
-
-
 def close_pairs(keys: np.ndarray, prints: np.ndarray, distance: int, pivots: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Positions ``i, j`` of all rows of equal key whose fingerprints differ in ``distance`` bits or fewer.
 
