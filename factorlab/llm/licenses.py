@@ -52,10 +52,13 @@ KNOWN = [
 # Spellings that count as the same.
 SPELLINGS = {"licence": "license", "sub license": "sublicense", "non commercial": "noncommercial", "copyright owner": "copyright holder", "version ": "v"}
 
+# A line that states whose copyright it is, unlike one of licence wording that begins with the word.
+STATEMENT = r"(?m)^\W*(?:copyright\W*(?:\(c\)|©|\d{4})|\(c\)\W*\d{4}|©)[^\n]*$"
+
 
 def canonical(text: Column) -> Column:
     """The words of a text without case, punctuation, copyright lines and variant spellings."""
-    out = F.regexp_replace(F.lower(text), r"(?m)^\W*(?:copyright\b|\(c\)|©)[^\n]*$", "")
+    out = F.regexp_replace(F.lower(text), STATEMENT, "")
     out = F.trim(F.regexp_replace(out, r"[^\p{L}\p{N}]+", " "))
     for other, usual in SPELLINGS.items():
         out = F.replace(out, F.lit(other), F.lit(usual))

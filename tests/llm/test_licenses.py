@@ -1,4 +1,6 @@
-from factorlab.llm.licenses import MIT_TEXT, scan_licenses
+import textwrap
+
+from factorlab.llm.licenses import ISC_TEXT, MIT_TEXT, scan_licenses
 
 from tests.llm.data import docs
 
@@ -16,3 +18,12 @@ def test_notices_and_whole_texts(spark):
     ]
     got = {(r["doc_id"], r["line"], r["license"]) for r in scan_licenses(docs(spark, texts)).collect()}
     assert got == {(0, 1, "MIT"), (1, None, "MIT"), (1, 0, "MIT"), (4, 0, "Apache-2.0"), (5, 0, "GPL-3.0-only")}
+
+
+def test_line_breaks_make_no_difference(spark):
+    known = [(spdx, width, text) for spdx, text in (("MIT", MIT_TEXT), ("ISC", ISC_TEXT)) for width in range(30, 121)]
+    # The holder is made up.
+    texts = ["Copyright (c) 2001, Someone Made Up\n\n" + textwrap.fill(text, width) for _, width, text in known]
+    assert any(line.lower().startswith("copyright notice") for t in texts for line in t.split("\n"))
+    got = {r["doc_id"]: r["license"] for r in scan_licenses(docs(spark, texts)).collect()}
+    assert got == {i: spdx for i, (spdx, _, _) in enumerate(known)}
