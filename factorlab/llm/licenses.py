@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,36 +26,64 @@ IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR
 INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN
 AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR
 PERFORMANCE OF THIS SOFTWARE."""
+TEXTS = {"MIT": MIT_TEXT, "ISC": ISC_TEXT} | {p.stem: p.read_text("utf-8") for p in sorted(Path(__file__).with_name("license_texts").glob("*.txt"))}
 NAMES = {
     "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License"],
-    "BSD-2-Clause": ["BSD 2-Clause License", "Simplified BSD License"],
-    "BSD-3-Clause": ["BSD 3-Clause License", "New BSD License"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "2-Clause BSD License", "Simplified BSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "3-Clause BSD License", "New BSD License"],
     "CC-BY-4.0": ["CC BY 4.0", "Creative Commons Attribution 4.0 International License"],
     "CC-BY-SA-4.0": ["CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0 International License"],
     "CC-BY-NC-4.0": ["CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0 International License"],
     "CC0-1.0": ["CC0 1.0", "CC0 1.0 Universal"],
     "GPL-2.0-only": ["GNU General Public License, version 2", "GPL v2"],
     "GPL-3.0-only": ["GNU General Public License, version 3", "GPL v3"],
-    "ISC": ["ISC License"],
+    "ISC": ["ISC License", "ISC License (ISC)"],
     "LGPL-3.0-only": ["GNU Lesser General Public License, version 3", "LGPL v3"],
-    "MIT": ["MIT License"],
+    "MIT": ["MIT License", "MIT License (MIT)"],
     "MPL-2.0": ["Mozilla Public License, version 2.0", "Mozilla Public License 2.0"],
 }
 LEADS = [
-    "", "Licensed under", "Licensed under the", "Released under", "Released under the", "Distributed under the",
+    "", "The", "Licensed under", "Licensed under the", "Released under", "Released under the", "Distributed under the",
     "This work is licensed under", "This work is licensed under the", "This software is released under the",
+    "This project is licensed under", "This project is licensed under the", "This software is licensed under", "This software is licensed under the",
+]
+# Where the terms of a text end and advice on their use follows, which copies often leave out.
+END = "END OF TERMS AND CONDITIONS"
+# Headers for source files, as that advice words them: their first and last words.
+HEADERS = [
+    ("Apache-2.0", "Apache-2.0", "Licensed under the Apache", "limitations under the License."),
+    ("GPL-2.0-or-later", "GPL-2.0-only", "This program is free software;", "MA 02110-1301 USA."),
+    ("GPL-3.0-or-later", "GPL-3.0-only", "This program is free software:", "<https://www.gnu.org/licenses/>."),
+    ("MPL-2.0", "MPL-2.0", "This Source Code Form is subject", "http://mozilla.org/MPL/2.0/."),
 ]
+
+
+def whole_texts() -> list[tuple[str, str]]:
+    """Each text with and without a title and what follows its terms, and the headers for source files."""
+    out = []
+    for spdx, text in TEXTS.items():
+        terms = text.split(END)[0]
+        for body in dict.fromkeys([text, terms, terms + END if END in text else text]):
+            out += [(spdx, body), *((spdx, f"{the}{name}\n{body}") for name in NAMES[spdx] for the in ("", "The "))]
+    for spdx, source, first, last in HEADERS:
+        text = TEXTS[source]
+        start = text.rindex(first)
+        out.append((spdx, text[start : text.index(last, start) + len(last)]))
+    return out
+
+
+
 KNOWN = [
-    ("MIT", MIT_TEXT), ("MIT", f"MIT License {MIT_TEXT}"), ("ISC", ISC_TEXT), ("ISC", f"ISC License {ISC_TEXT}"),
+    *whole_texts(),
     *((spdx, f"{lead} {name}") for spdx, names in NAMES.items() for name in names for lead in LEADS),
     *((spdx, f"SPDX-License-Identifier: {spdx}") for spdx in NAMES),
 ]
 
 # Spellings that count as the same.
-SPELLINGS = {"licence": "license", "sub license": "sublicense", "non commercial": "noncommercial", "copyright owner": "copyright holder", "version ": "v"}
+SPELLINGS = {"licence": "license", "sub license": "sublicense", "non commercial": "noncommercial", "copyright owner": "copyright holder", "version ": "v", "https ": "http "}
 
 # A line that states whose copyright it is, unlike one of licence wording that begins with the word.
-STATEMENT = r"(?m)^\W*(?:copyright\W*(?:\(c\)|©|\d{4})|\(c\)\W*\d{4}|©)[^\n]*$"
+STATEMENT = r"(?m)^\W*(?:copyright\W*(?:\(c\)|©|\d{4})|\(c\)\W*\d{4}|©|all rights reserved\W*$)[^\n]*$"
 
 
 def canonical(text: Column) -> Column:
