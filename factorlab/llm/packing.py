@@ -52,8 +52,10 @@ class WordTokenizer:
         return np.fromiter(map(self.place.__getitem__, words), np.int64, len(words))
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        # Special tokens are lower case; other spellings are parted so that lower case does not make them special.
+        plain = pc.replace_substring_regex(texts.cast(pa.large_string()), r"<\|([a-z]*[A-Z][A-Za-z]*\|>)", r"<| \1")
         # Marks after a letter are tokens of their own; parting them leaves fewer distinct words.
-        plain = pc.replace_substring_regex(pc.ascii_lower(texts.cast(pa.large_string())), r"([a-z])([.,;:!?])", r"\1 \2")
+        plain = pc.replace_substring_regex(pc.ascii_lower(plain), r"([a-z])([.,;:!?])", r"\1 \2")
         words = pc.ascii_split_whitespace(plain)
         coded = words.flatten().dictionary_encode()
         place = self._places(coded.dictionary.to_pylist())[coded.indices.to_numpy()]

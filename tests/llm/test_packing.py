@@ -15,7 +15,7 @@ PATH = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 def test_pieces_join_to_the_tokenizers_ids(spark):
     texts = [
-        "It's a test, isn't it?  Don't!", "é É ΑΣ ς\u0085x y \x1c z", "a.b,c d'S 'll ''s !'t 12 3.5", "<|endoftext|> and <|startoftext|>x",
+        "It's a test, isn't it?  Don't!", "é É ΑΣ ς\u0085x y \x1c z", "a.b,c d'S 'll ''s !'t 12 3.5", "<|endoftext|> and <|startoftext|>x, <|ENDOFTEXT|> a.<|startOfText|>x",
         "日本語 テスト, русский.Текст", "", None, "long words " * 3000, "\ttabs\r\nand lines\x0b",
     ]
     tokenizer = Tokenizer.from_file(PATH)
