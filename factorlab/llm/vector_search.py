@@ -73,7 +73,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, *, k: int = 10, bits: int |
 
     Returns ``query_id, rank, vec_id, score``, ``score`` being the Euclidean distance, nearest first, ties to
     the smaller id. Vectors that are null, zero or hold a null or non-finite component take no part, nor do
-    those of another width than most, or with a null id. Repeated rows count once each. An empty table gives no rows.
+    those of another width than most, or with a null id. Repeated vectors count once each, a
+    repeated query is answered once, by its smallest vector if they differ. An empty table gives no rows.
     """
     ok = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("embedding", lambda x: x != 0)
     rows = vectors.where(F.col("vec_id").isNotNull() & ok).select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
@@ -94,7 +95,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, *, k: int = 10, bits: int |
                 yield pa.RecordBatch.from_arrays([batch["vec_id"], batch["embedding"], pa.array([x.tobytes() for x in signs]), pa.array(length), pa.array(fit)], ["vec_id", "embedding", "code", "length", "fit"])
 
     index = stored(rows.mapInArrow(code, "vec_id long, embedding array<double>, code binary, length double, fit double"), "vector_codes")
-    asked = stored(asked, "vector_queries")
+    asked = stored(asked.groupBy("vec_id").agg(F.min("embedding").alias("embedding")), "vector_queries")
     share = max(1, QUERY_BYTES // (8 * width))
     blocks = -(-asked.count() // share)
     found = None

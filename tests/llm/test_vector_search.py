@@ -33,3 +33,10 @@ def test_unfit_vectors_take_no_part(spark):
     assert [tuple(r) for r in got] == [(0, 1, 8, 1.0), (0, 2, 7, 2.0)]
     assert nearest(vectors.limit(0), vectors).count() == 0
     assert nearest(vectors, vectors.limit(0)).count() == 0
+
+
+def test_repeated_query_is_answered_once(spark):
+    vectors = table(spark, [(i, [1.0, float(i)], "x") for i in range(6)])
+    asked = vectors.where("vec_id = 0")
+    got = nearest(vectors, asked.unionAll(asked), k=4).orderBy("rank").collect()
+    assert [(r["rank"], r["vec_id"]) for r in got] == [(1, 1), (2, 2), (3, 3), (4, 4)]
