@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factorlab.llm import exact_dedup, licenses, line_dedup, mixing, packing, sharding, simhash, toxicity, url_filter, vector_search
+from factorlab.llm import exact_dedup, licenses, line_dedup, mixing, packing, periodic_runs, sharding, simhash, text_likelihood, toxicity, url_filter, vector_codes, vector_search
+from factorlab.llm.storage import stored
 from factorlab.sources.tables import read_table
 
 URL_RULES = [
@@ -82,3 +84,37 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint and its group of near copies."""
     found = simhash.near_duplicates(read_table(spark, data_dir, "documents"))
     return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def word_runs(docs: DataFrame) -> DataFrame:
+    """Each document's number of periodic runs of words, its longest run, and checksums of all runs and of the text without repeats."""
+    line = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    return periodic_runs.periodic_runs(docs).withColumn("longest", longest).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("longest.start")).alias("start"),
+        F.col("longest.length").alias("length"),
+        (-F.col("longest.period")).alias("period"),
+        F.floor(1000 * F.col("longest.length") / -F.col("longest.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(line, "").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"),
+    )
+
+
+def vector_code_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's short code, what it loses, and what the vectors of its label lose together."""
+    codes, books = vector_codes.compress_vectors(read_table(spark, data_dir, "embeddings"), keep=("vec_id", "label"))
+    codes = stored(codes, "vector_codes")
+    labels = codes.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    return codes.join(labels, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(hashlib.sha256(books.text().encode()).hexdigest()).alias("codebooks_sha256")
+    )
+
+
+def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is, learnt from four documents in five."""
+    part = F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(5)) == 1, F.lit(False))
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    scored = text_likelihood.score_texts(read_table(spark, data_dir, "documents"), ~part, vocabulary)
+    return scored.select("doc_id", part.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
