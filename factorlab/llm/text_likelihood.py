@@ -21,8 +21,8 @@ from factorlab.llm.words import split_words
 BLOCK_BYTES = 16_000_000
 ROUNDS = 4
 # Languages of a smaller share of the training documents count as one.
-LEAST_SHARE = 0.01
-BLOCKS = "block long, place int, word string, languages array<int>, counts array<long>, doc_id {}, terms array<int>, times array<int>"
+LEAST_SHARE = 0.05
+BLOCKS = "block long, place int, word string, counts array<long>, doc_id {}, terms array<int>, times array<int>"
 
 
 class Totals(NamedTuple):
@@ -33,11 +33,6 @@ class Totals(NamedTuple):
     documents: np.ndarray
 
 
-def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """``starts[i]`` and the ``sizes[i] - 1`` numbers after it, for all i in turn."""
-    return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
-
-
 def _blocks(languages: int, kind: pa.DataType):
     """Counts of texts by block: a row for each document with its words as numbers, and one for each word of the block."""
 
@@ -53,17 +48,15 @@ def _blocks(languages: int, kind: pa.DataType):
                 doc, term = np.divmod(key, size)
                 language = batch["language"][part].to_numpy()[doc]
                 learnt = language >= 0
-                pair, own = np.unique(term[learnt] * languages + language[learnt], return_inverse=True)
-                counts = np.bincount(own, times[learnt], len(pair)).astype(np.int64)
-                lists = pa.array(np.searchsorted(pair // languages, np.arange(len(known) + 1)), pa.int32())
+                counts = np.bincount(term[learnt] * languages + language[learnt], times[learnt], len(known) * languages).astype(np.int64)
                 columns = {
                     "block": np.full(len(known), block), "place": np.arange(len(known), dtype=np.int32), "word": known,
-                    "languages": pa.ListArray.from_arrays(lists, pa.array((pair % languages).astype(np.int32))), "counts": pa.ListArray.from_arrays(lists, pa.array(counts)),
+                    "counts": pa.ListArray.from_arrays(pa.array(np.arange(len(known) + 1) * languages, pa.int32()), pa.array(counts)),
                     "doc_id": pa.nulls(len(known), kind), "terms": pa.nulls(len(known), pa.list_(pa.int32())), "times": pa.nulls(len(known), pa.list_(pa.int32())),
                 }
                 yield pa.RecordBatch.from_arrays([pa.array(c) if isinstance(c, np.ndarray) else c for c in columns.values()], list(columns))
                 lists = pa.array(np.searchsorted(doc, np.arange(len(texts) + 1)), pa.int32())
-                none = {c: pa.nulls(len(texts), columns[c].type) for c in ("word", "languages", "counts")}
+                none = {c: pa.nulls(len(texts), columns[c].type) for c in ("word", "counts")}
                 rows = {
                     "block": pa.array(np.full(len(texts), block)), "place": pa.nulls(len(texts), pa.int32()), **none, "doc_id": batch["doc_id"][part],
                     "terms": pa.ListArray.from_arrays(lists, pa.array(term.astype(np.int32))), "times": pa.ListArray.from_arrays(lists, pa.array(times.astype(np.int32))),
@@ -99,11 +92,9 @@ def piece_weights(words: DataFrame, vocabulary: Vocabulary, rounds: int) -> np.n
 def score_block(table: pa.Table, docs: pa.Table, all_: Totals, each: Totals) -> pa.Table:
     """Scores of the documents of a block from its words' counts and spellings."""
     order = np.argsort(table["place"].to_numpy())
-    known, spelled = table["known"].to_numpy()[order], table["spelled"].to_numpy()[order]
-    lists = table["languages"].combine_chunks().take(pa.array(order))
-    held = pc.list_value_length(lists).to_numpy().astype(np.int64)
-    language, count = lists.flatten().to_numpy(), table["counts"].combine_chunks().take(pa.array(order)).flatten().to_numpy()
-
+    spelled = table["spelled"].to_numpy()[order]
+    counts = np.stack([table[f"n{i}"].to_numpy()[order] for i in range(len(each.tokens))])
+    known = counts.sum(axis=0)
     terms, times = docs["terms"].combine_chunks(), docs["times"].combine_chunks().flatten().to_numpy()
     doc, term = np.repeat(np.arange(len(docs)), pc.list_value_length(terms).to_numpy()), terms.flatten().to_numpy()
     total = lambda values: np.bincount(doc, values, len(docs))
@@ -117,11 +108,8 @@ def score_block(table: pa.Table, docs: pa.Table, all_: Totals, each: Totals) ->
     score = total(times * log_p[term])[:, None] + size[:, None] * np.log(spare / (each.tokens + spare))
     score = score + np.log((each.documents + spare * end) / (each.tokens + spare)) + np.log((each.documents + 1) / (each.documents + 1).sum())
     # What a language's own counts add to its words.
-    owner = np.repeat(np.arange(len(held)), held)
-    gain = np.logaddexp(0, np.log(count) - np.log(spare[language]) - log_p[owner])
-    at = ranges((np.cumsum(held) - held)[term], held[term])
-    where = np.repeat(doc, held[term]) * len(spare) + language[at]
-    score = score + np.bincount(where, np.repeat(times, held[term]) * gain[at], score.size).reshape(score.shape)
+    gain = np.log1p(counts / (spare[:, None] * np.exp(log_p)))
+    score = score + np.stack([total(times * own[term]) for own in gain], axis=1)
 
     below = np.log10(all_.tokens + 0.5 * (all_.distinct + 1))
     base = total(times * (np.log10(known + 0.5) - below)[term]) + np.log10(all_.documents + 0.5) - below
@@ -165,28 +153,25 @@ def score_texts(docs: DataFrame, learn: Column, vocabulary: str, *, rounds: int
         typed = own.select("doc_id", "text", F.when(F.col("learn"), place).otherwise(-1).cast("int").alias("language"))
         arrow = pa.schema(own.select("doc_id").limit(0).toArrow().schema).field("doc_id").type
         blocks = work.store(typed.mapInArrow(_blocks(len(counts), arrow), BLOCKS.format(kind)))
-        found = blocks.where("word is not null").select("block", "place", "word", "languages", "counts")
-        each = found.select("word", F.explode_outer(F.arrays_zip("languages", "counts")).alias("x")).groupBy("word", "x.languages").agg(F.sum("x.counts").alias("n"))
-        seen = F.collect_list(F.when(F.col("languages").isNotNull(), F.struct("languages", "n")))
-        words = work.store(each.groupBy("word").agg(seen.alias("seen"), F.coalesce(F.sum("n"), F.lit(0)).alias("known")))
-        tokens, distinct = counts.copy(), (counts > 0).astype(float)
-        for language, n, kinds in words.select(F.explode("seen").alias("x")).groupBy("x.languages").agg(F.sum("x.n"), F.count(F.lit(1))).collect():
-            tokens[language] += n
-            distinct[language] += kinds
-        all_ = Totals(tokens.sum(), float(words.where("known > 0").count() + (documents > 0)), float(documents))
+        found = blocks.where("word is not null").select("block", "place", "word", "counts")
+        names = [f"n{i}" for i in range(len(counts))]
+        words = work.store(found.groupBy("word").agg(*[F.sum(F.get("counts", F.lit(i))).alias(n) for i, n in enumerate(names)]))
+        seen = sum(map(F.col, names)) > 0
+        each = words.agg(*[F.coalesce(F.sum(n), F.lit(0)) for n in names], *[F.count_if(F.col(n) > 0) for n in names], F.count_if(seen)).first()
+        each, distinct = np.array(each[:-1], float).reshape(2, -1), each[-1] + (documents > 0)
+        by_language = Totals(each[0] + counts, each[1] + (counts > 0), counts)
+        all_ = Totals(by_language.tokens.sum(), float(distinct), float(documents))
 
         pieces = Vocabulary(vocabulary)
-        weights = piece_weights(words.where("known > 0"), pieces, rounds if documents else 0)
+        weights = piece_weights(words.where(seen), pieces, rounds if documents else 0)
 
         def spelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(Lattice(batch["word"], pieces).words(weights))], [*batch.schema.names, "spelled"])
 
-        flat = words.select("word", F.col("seen.languages").alias("languages"), F.col("seen.n").alias("counts"), "known")
-        scored = flat.mapInArrow(spelled, "word string, languages array<int>, counts array<long>, known long, spelled double")
+        scored = words.mapInArrow(spelled, ", ".join(["word string", *(f"{n} long" for n in names), "spelled double"]))
         values = found.select(F.col("block").alias("of"), "place", "word").join(scored, "word").drop("word")
         rows = blocks.where("word is null").select("block", "doc_id", "terms", "times")
-        by_language = Totals(tokens, distinct, counts)
         result = values.groupBy("of").cogroup(rows.groupBy("block")).applyInArrow(
             lambda table, own: score_block(table, own, all_, by_language),
             f"doc_id {kind}, n_tokens long, n_known long, train_tokens long, base_score double, score double",
