@@ -17,7 +17,6 @@ of the version before it.
 from __future__ import annotations
 
 import datetime
-import hashlib
 import time
 import uuid
 
@@ -217,111 +216,113 @@ def _now() -> datetime.datetime:
     return datetime.datetime.fromtimestamp(time.time(), tz=datetime.timezone.utc)
 
 
-def _name_folder(name: str) -> str:
-    return hashlib.sha1(name.encode("utf-8")).hexdigest()[:16]
+COMMIT_SCHEMA = "kind string, model_name string, version int, saved_at timestamp, save string"
 
 
 class ModelStore:
     """Versioned model tables under one folder.
 
-    Layout: ``<root>/user_factors/<name>/v=<version>``, the same for
-    ``item_factors`` and ``centers``, plus one ``_commits/<id>`` record per
-    save. A save writes the version's folders first and its commit record
-    last; readers only load committed versions, so an unfinished or failed
-    save is invisible, and saves may run side by side.
+    Each save writes its tables to a folder of its own, ``<root>/<table>/<save>``,
+    and then a commit record that says which version of which name they are.
+    Readers follow committed records only, so an unfinished save is invisible.
+    No folder is written twice: whoever has loaded a version can go on reading it
+    while the name is trained again. If a version is saved again, the last save counts.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _path(self, table: str, name: str, version: int) -> str:
-        return f"{self.root}/{table}/{_name_folder(name)}/v={version}"
+    def _path(self, table: str, save: str) -> str:
+        return f"{self.root}/{table}/{save}"
 
-    def _commit(self, kind: str, name: str, version: int, saved_at) -> None:
+    def commit(self, kind: str, name: str, version: int, save: str) -> None:
+        """Make the tables of ``save`` readable as ``version`` of ``name``; several names may share them."""
         # Each commit record is its own folder, so saves running side by side
         # never write into the same output path.
-        row = self.spark.createDataFrame(
-            [(kind, name, int(version), saved_at)], "kind string, model_name string, version int, saved_at timestamp"
-        )
+        row = self.spark.createDataFrame([(kind, name, int(version), _now(), save)], COMMIT_SCHEMA)
         row.coalesce(1).write.mode("errorifexists").parquet(f"{self.root}/_commits/{uuid.uuid4().hex}")
 
+    def commit_all(self, versions: DataFrame) -> DataFrame:
+        """Make many versions readable at once (``kind, name, version, save`` and any other columns); returns them as written."""
+        path = f"{self.root}/_versions/{uuid.uuid4().hex}"
+        versions.write.parquet(path)
+        written = self.spark.read.schema(versions.schema).parquet(path)
+        written.select("kind", F.col("name").alias("model_name"), "version", F.lit(_now()).alias("saved_at"), "save").write.parquet(
+            f"{self.root}/_commits/{uuid.uuid4().hex}"
+        )
+        return written
+
+    def write_als(self, users: DataFrame, items: DataFrame) -> str:
+        """Write factor tables (``id, features``) to a new folder, not yet readable under a name."""
+        save = uuid.uuid4().hex
+        for table, df in (("user_factors", users), ("item_factors", items)):
+            df.select(F.col("id").cast("bigint").alias("id"), F.col("features").cast("array<float>").alias("features")).write.parquet(
+                self._path(table, save)
+            )
+        return save
+
+    def write_kmeans(self, centers: DataFrame) -> str:
+        """Write a centers table (``cluster, center``) to a new folder, not yet readable under a name."""
+        save = uuid.uuid4().hex
+        centers.select(F.col("cluster").cast("int"), F.col("center").cast("array<double>")).coalesce(1).write.parquet(self._path("centers", save))
+        return save
+
     def save_als(self, name: str, version: int, users: DataFrame, items: DataFrame) -> None:
         """Save factor tables (``id, features``) as ``version`` of ``name``."""
-        saved_at = _now()
-        for table, df, id_col in (("user_factors", users, "user_id"), ("item_factors", items, "item_id")):
-            df.select(
-                F.lit(name).alias("model_name"),
-                F.lit(int(version)).alias("version"),
-                F.col("id").cast("bigint").alias(id_col),
-                F.col("features").cast("array<float>").alias("features"),
-                F.lit(saved_at).cast("timestamp").alias("saved_at"),
-            ).write.mode("overwrite").parquet(self._path(table, name, version))
-        self._commit(ALS, name, version, saved_at)
+        self.commit(ALS, name, version, self.write_als(users, items))
 
     def save_kmeans(self, name: str, version: int, centers: DataFrame) -> None:
         """Save a centers table (``cluster, center``) as ``version`` of ``name``."""
-        saved_at = _now()
-        centers.select(
-            F.lit(name).alias("model_name"),
-            F.lit(int(version)).alias("version"),
-            F.col("cluster").cast("int"),
-            F.col("center").cast("array<double>"),
-            F.lit(saved_at).cast("timestamp").alias("saved_at"),
-        ).coalesce(1).write.mode("overwrite").parquet(self._path("centers", name, version))
-        self._commit(KMEANS, name, version, saved_at)
+        self.commit(KMEANS, name, version, self.write_kmeans(centers))
 
     def commits(self) -> DataFrame | None:
+        """One row per finished save: ``kind, model_name, version, saved_at, save``."""
         from factorlab.session import path_exists
 
         if not path_exists(self.spark, f"{self.root}/_commits"):
             return None
-        return self.spark.read.parquet(f"{self.root}/_commits/*")
+        return self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.root}/_commits/*")
 
-    def _committed_paths(self, kind: str, table: str) -> list[str]:
+    def _latest(self, kind: str, name: str) -> tuple[int, str]:
         commits = self.commits()
-        if commits is None:
-            return []
-        # The commit log holds one row per saved version: small enough to list on the driver.
-        rows = commits.where(F.col("kind") == kind).select("model_name", "version").distinct().collect()
-        return [self._path(table, r["model_name"], r["version"]) for r in rows]
-
-    def user_factors(self) -> DataFrame | None:
-        paths = self._committed_paths(ALS, "user_factors")
-        return self.spark.read.parquet(*paths) if paths else None
-
-    def item_factors(self) -> DataFrame | None:
-        paths = self._committed_paths(ALS, "item_factors")
-        return self.spark.read.parquet(*paths) if paths else None
-
-    def centers(self) -> DataFrame | None:
-        paths = self._committed_paths(KMEANS, "centers")
-        return self.spark.read.parquet(*paths) if paths else None
+        if commits is not None:
+            last = F.max_by(F.struct("version", "save"), F.struct("version", "saved_at"))
+            found = commits.where((F.col("kind") == kind) & (F.col("model_name") == name)).agg(last.alias("last")).first()["last"]
+            if found is not None:
+                return found["version"], found["save"]
+        raise KeyError(f"no {'factorization' if kind == ALS else 'k-means'} model named {name!r}")
+
+    def factors(self, save: str) -> tuple[DataFrame, DataFrame]:
+        """The user and item factors of one save as ``id, features`` (double)."""
+        users, items = (self.spark.read.parquet(self._path(t, save)) for t in ("user_factors", "item_factors"))
+        return users.select("id", widen("features").alias("features")), items.select("id", widen("features").alias("features"))
+
+    def centers(self, save: str) -> DataFrame:
+        """The centers of one save as ``cluster, center``."""
+        return self.spark.read.parquet(self._path("centers", save))
 
     def load_als(self, name: str) -> tuple[int, DataFrame, DataFrame]:
         """Latest committed version of ``name`` as ``(version, users, items)``; unknown names raise."""
-        commits = self.commits()
-        rows = [] if commits is None else (
-            commits.where((F.col("kind") == ALS) & (F.col("model_name") == name)).agg(F.max("version")).collect()
-        )
-        if not rows or rows[0][0] is None:
-            raise KeyError(f"no factorization model named {name!r}")
-        v = rows[0][0]
-        users = self.spark.read.parquet(self._path("user_factors", name, v))
-        items = self.spark.read.parquet(self._path("item_factors", name, v))
-        return (
-            v,
-            users.select(F.col("user_id").alias("id"), widen("features").alias("features")),
-            items.select(F.col("item_id").alias("id"), widen("features").alias("features")),
-        )
+        version, save = self._latest(ALS, name)
+        return version, *self.factors(save)
 
     def load_kmeans(self, name: str) -> tuple[int, DataFrame]:
         """Latest committed version of ``name`` as ``(version, centers)``; unknown names raise."""
-        commits = self.commits()
-        rows = [] if commits is None else (
-            commits.where((F.col("kind") == KMEANS) & (F.col("model_name") == name)).agg(F.max("version")).collect()
-        )
-        if not rows or rows[0][0] is None:
-            raise KeyError(f"no k-means model named {name!r}")
-        v = rows[0][0]
-        return v, self.spark.read.parquet(self._path("centers", name, v)).select("cluster", "center")
+        version, save = self._latest(KMEANS, name)
+        return version, self.centers(save)
+
+    def all_tables(self, saves: list[tuple]) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """User factors, item factors and centers of several saves (kind first, save last), each with its ``save``."""
+        tables = []
+        for table, kind, columns in (
+            ("user_factors", ALS, "id bigint, features array<float>"),
+            ("item_factors", ALS, "id bigint, features array<float>"),
+            ("centers", KMEANS, "cluster int, center array<double>"),
+        ):
+            out = self.spark.createDataFrame([], f"save string, {columns}")
+            for row in saves:
+                if row[0] == kind:
+                    out = out.unionByName(self.spark.read.parquet(self._path(table, row[-1])).withColumn("save", F.lit(row[-1])))
+            tables.append(out)
+        return tuple(tables)
