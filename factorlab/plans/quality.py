@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorlab.operators import recommend as R
+from factorlab.operators.stability import compare_fits
 from factorlab.plans import sql as _q
 from factorlab.plans.common import models, table, usable_ratings
 
@@ -117,6 +118,29 @@ def model_version_drift(spark: SparkSession, data_dir: str, model: str = "demo",
     )
 
 
+# The vectors that each segment model divides.
+SEGMENT_SIDES = {"seg_users": "user", "seg_items": "item"}
+
+
+def segment_stability(spark: SparkSession, data_dir: str, factors: str = "seg") -> DataFrame:
+    """How many members change segment from each saved fit to the next, however segments are numbered.
+
+    Every version in the log of refits divides the factors of the latest ``factors`` model. Where many move, segment reports of
+    the two versions can't be compared.
+    """
+    refits = table(spark, data_dir, "segment_refits")
+    out = None
+    for name, side in SEGMENT_SIDES.items():
+        # One row per fit and center.
+        fits: dict[int, list] = {}
+        for r in refits.where(F.col("model_name") == name).select("version", "cluster", "center").collect():
+            fits.setdefault(r["version"], []).append((r["cluster"], list(r["center"])))
+        vectors = models(spark, data_dir).factors(side, factors)
+        found = compare_fits(vectors, sorted(fits.items())).select(F.lit(name).alias("model_name"), "*")
+        out = found if out is None else out.unionByName(found)
+    return out
+
+
 # ---------------------------------------------------------------------------
 # Each result stated in plain SQL (DuckDB, input tables as views); the tests compare the jobs with it
 # ---------------------------------------------------------------------------

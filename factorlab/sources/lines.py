@@ -245,3 +245,33 @@ def read_genres_file(spark: SparkSession, path: str) -> DataFrame:
         .alias("genre_id"),
         F.get(fields, 0).alias("genre"),
     )
+
+
+def _catalog_fields(lines: DataFrame, least: int) -> DataFrame:
+    """Add ``fields`` of pipe-separated catalog lines and ``reason`` (null when the line has an id and enough fields)."""
+    body = strip_trailing(F.col("line"), "\r|")
+    staged = lines.select("line_id", "file", "line", body.alias("_body"), F.split(body, r"\|", -1).alias("fields"))
+    staged = staged.withColumn("_id", trim_spaces(F.get("fields", F.lit(0))))
+    reason = F.when(F.col("_body") == "", "blank").when(F.size("fields") < least, "too_few_fields").when(~is_int32(F.col("_id")), "bad_id")
+    return staged.select("line_id", "file", "line", "fields", F.col("_id").try_cast("bigint").alias("id"), reason.alias("reason"))
+
+
+def judge_user_lines(lines: DataFrame) -> DataFrame:
+    """Lines ``user|age|gender|occupation|zip``, attributes as written, each with its ``reason`` for rejection or null."""
+    names = ("age", "gender", "occupation", "zip")
+    values = [F.get("fields", F.lit(n)).alias(name) for n, name in enumerate(names, 1)]
+    return _catalog_fields(lines, 5).select("line_id", "file", "line", "reason", F.col("id").alias("user_id"), *values)
+
+
+def judge_item_lines(lines: DataFrame) -> DataFrame:
+    """Lines ``item|title|date|video date|url|flag|...`` with raw ``flags``, each with its ``reason`` for rejection or null."""
+    flags = F.slice("fields", F.lit(6), F.greatest(F.size("fields") - 5, F.lit(0)))
+    return _catalog_fields(lines, 2).select(
+        "line_id", "file", "line", "reason", F.col("id").alias("item_id"), F.get("fields", F.lit(1)).alias("title"), flags.alias("flags")
+    )
+
+
+def read_genre_lines(lines: DataFrame) -> DataFrame:
+    """Lines ``genre|index`` as ``index, genre, line_id``; an index is text, and shorter lines are skipped."""
+    fields = F.split(strip_trailing(F.col("line"), "\r|"), r"\|", -1)
+    return lines.where(F.size(fields) >= 2).select(F.get(fields, F.lit(1)).alias("index"), F.get(fields, F.lit(0)).alias("genre"), "line_id")

@@ -11,7 +11,7 @@ import pandas as pd
 
 TABLES = (
     "ratings", "rating_lines", "members", "titles", "genres", "point_lines",
-    "api_requests", "user_factors", "item_factors", "saved_centers",
+    "api_requests", "user_factors", "item_factors", "saved_centers", "catalog_lines",
 )
 
 

@@ -25,6 +25,16 @@ def test_save_reload_and_replace(spark):
         store.load_kmeans("m")
 
 
+def test_earlier_readers_survive_another_save(spark, tmp_path):
+    store = ModelStore(spark, str(tmp_path))
+    table = lambda x: spark.createDataFrame([(1, [x])], "id bigint, features array<double>")
+    store.save_als("m", 1, table(1.0), table(1.0))
+    _, users, _ = store.load_als("m")
+    store.save_als("m", 1, table(2.0), table(2.0))
+    assert users.first()["features"] == [1.0]
+    assert store.load_als("m")[1].first()["features"] == [2.0]
+
+
 def test_catalog_picks_the_latest_complete_version(spark):
     uf = spark.createDataFrame(
         [("a", 1, 1, [0.1, 0.2]), ("a", 2, 1, [0.1, 0.2]), ("a", 3, 1, [0.3, 0.3]), ("b", 1, 5, [1.0])],
