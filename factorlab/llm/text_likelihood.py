@@ -18,7 +18,7 @@ from factorlab.llm.storage import Workspace, stored
 from factorlab.llm.words import split_words
 
 # Bytes of text whose words meet their counts together.
-BLOCK_BYTES = 16_000_000
+BLOCK_BYTES = 8_000_000
 ROUNDS = 4
 # Languages of a smaller share of the training documents count as one.
 LEAST_SHARE = 0.05
