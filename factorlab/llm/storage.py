@@ -15,13 +15,17 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(F.coalesce(text, F.lit("")), _UPPER, _LOWER)
 
 
+# Packs word lists and hash keys, most of what is stored, clearly smaller than the default does.
+CODEC = "zstd"
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new shared folder and read it back.
 
     Later steps then start from files that every executor can read, whichever executors are lost.
     """
     path = run_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", CODEC).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -36,7 +40,7 @@ class Workspace:
     def store(self, df: DataFrame) -> DataFrame:
         self.count += 1
         path = f"{self.root}/{self.count}"
-        df.write.parquet(path)
+        df.write.option("compression", CODEC).parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
     def close(self) -> None:
