@@ -18,10 +18,13 @@ from pyspark.sql import types as T
 
 from factorlab.functions.vectors import checked_dot
 
-# Scores one task holds at a time in a top-N block product (8 bytes each, plus
-# the same again for selection), and the side of a square block.
+# Scores that one block of queries and candidates stands for, the side of a square block, and the most vectors
+# of one side that a task receives.
 BLOCK_SCORES = 16 * 1024 * 1024
 BLOCK_ROWS = 4096
+BLOCK_VECTORS = 256 * 1024
+# Queries and candidates whose scores a task holds at a time.
+QUERY_CHUNK, TILE = 4096, 512
 
 
 def score_pairs(pairs: DataFrame, users: DataFrame, items: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -37,7 +40,7 @@ def score_pairs(pairs: DataFrame, users: DataFrame, items: DataFrame, keep: tupl
     return joined.select(*keep, "user_id", "item_id", checked_dot(F.col("_uf"), F.col("_if"), "user and item factors").alias("score"))
 
 
-def block_scorer(key_cols: list[str], cand_col: str, out_cols: list[str], approximate: bool, oversample: int):
+def block_scorer(key_cols: list[str], cand_col: str, out_cols: list[str], approximate: bool, oversample: int, hides: bool = False):
     """The per-block function of ``top_k_by_dot``.
 
     Everything it calls is defined inside it, so it travels to the executors
@@ -46,6 +49,8 @@ def block_scorer(key_cols: list[str], cand_col: str, out_cols: list[str], approx
     import numpy as np
     import pandas as pd
 
+    tile, chunk = TILE, QUERY_CHUNK
+
     def pair_scores(q, c):
         """Row-wise dot products of equally long stacks, summed left to right."""
         s = q[:, 0] * c[:, 0]
@@ -53,25 +58,75 @@ def block_scorer(key_cols: list[str], cand_col: str, out_cols: list[str], approx
             s = s + q[:, d] * c[:, d]
         return s
 
-    def best_per_row(scores, ks, ids):
-        """Row, column and rank of each row's best ``ks[row]`` columns (lower id first among equals)."""
-        n_rows, n_cols = scores.shape
-        kk = np.minimum(ks, n_cols)
-        kmax = int(kk.max()) if n_rows else 0
-        if kmax <= 0:
-            return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64)
-        if kmax < n_cols:
-            kth = np.partition(scores, n_cols - kmax, axis=1)[:, n_cols - kmax]
-            rows, cols = np.nonzero(scores >= kth[:, None])
-        else:
-            rows, cols = np.nonzero(np.ones(scores.shape, dtype=bool))
-        vals = scores[rows, cols]
-        order = np.lexsort((ids[cols], -vals, rows))
-        rows, cols = rows[order], cols[order]
-        starts = np.searchsorted(rows, np.arange(n_rows))
-        rank = np.arange(rows.size) - starts[rows]
-        keep = rank < kk[rows]
-        return rows[keep], cols[keep], rank[keep]
+    def ranked(rows, scores, ids):
+        """Entries by row, falling score and id, and the place of each within its row from 0."""
+        order = np.lexsort((ids, -scores, rows))
+        return order, np.arange(len(rows)) - np.searchsorted(rows[order], rows[order])
+
+    def oversampled(qv, ks, cv, cids):
+        """Candidates of a float32 product: ``oversample`` times as many as asked for."""
+        scores = qv.astype(np.float32) @ cv.astype(np.float32).T
+        ks = np.minimum(ks * oversample, len(cids))
+        most = int(ks.max(initial=0))
+        if not most:
+            return np.empty(0, np.int64), np.empty(0, np.int64)
+        kth = np.partition(scores, len(cids) - most, axis=1)[:, len(cids) - most]
+        rows, cols = np.nonzero(scores >= kth[:, None])
+        order, rank = ranked(rows, scores[rows, cols], cids[cols])
+        order = order[rank < ks[rows[order]]]
+        return rows[order], cols[order]
+
+    def contenders(qv, ks, cv, hidden):
+        """Every candidate within the rounding bound of its query's k-th best score, and few others.
+
+        Candidates come longest first, a tile at a time. A query is through once its length times that of the next
+        candidate, the highest score that can still come, is below its k-th best so far.
+        """
+        lengths, reach = np.linalg.norm(cv, axis=1), np.linalg.norm(qv, axis=1)
+        gamma = qv.shape[1] * np.finfo(np.float64).eps
+        slack = 4 * gamma / (1 - gamma) * reach * lengths[0] + 1e-300
+        least = np.full(len(qv), -np.inf)
+        steps = 1 << np.ceil(np.log2(np.maximum(ks, 1))).astype(np.int64)
+        rows, cols, found = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
+        active = np.flatnonzero(ks > 0)
+        for at in range(0, len(cv), tile):
+            active = active[reach[active] * lengths[at] + slack[active] >= least[active]]
+            if not len(active):
+                break
+            scores = qv[active] @ cv[at : at + tile].T
+            width = scores.shape[1]
+            if hidden is not None:
+                where = np.full(len(qv), -1)
+                where[active] = np.arange(len(active))
+                own = slice(*np.searchsorted(hidden[1], (at, at + width)))
+                row, col = where[hidden[0][own]], hidden[1][own] - at
+                scores[row[row >= 0], col[row >= 0]] = -np.inf
+            for k in np.unique(steps[active]):
+                if k < width:
+                    own = np.flatnonzero(steps[active] == k)
+                    kth = np.partition(scores[own], width - k, axis=1)[:, width - k]
+                    least[active[own]] = np.maximum(least[active[own]], kth)
+            row, col = np.nonzero((scores >= (least - slack)[active][:, None]) & (scores > -np.inf))
+            rows, cols, found = np.append(rows, active[row]), np.append(cols, col + at), np.append(found, scores[row, col])
+            order, rank = ranked(rows, found, cols)
+            rows, cols, found = rows[order], cols[order], found[order]
+            last = rank == ks[rows] - 1
+            least[rows[last]] = np.maximum(least[rows[last]], found[last])
+            kept = found >= (least - slack)[rows]
+            rows, cols, found = rows[kept], cols[kept], found[kept]
+        return rows, cols
+
+    def hidden_places(lists, ids):
+        """Query and candidate positions of the pairs that are left out, by candidate."""
+        sizes = np.array([0 if x is None else len(x) for x in lists])
+        rows = np.repeat(np.arange(len(sizes)), sizes)
+        wanted = np.concatenate([np.empty(0, np.int64), *(x for x in lists if x is not None)]).astype(np.int64)
+        by_id = np.argsort(ids)
+        place = np.minimum(np.searchsorted(ids, wanted, sorter=by_id), len(ids) - 1)
+        cols = by_id[place]
+        known = ids[cols] == wanted
+        order = np.argsort(cols[known], kind="stable")
+        return rows[known][order], cols[known][order]
 
     def block(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         if left.empty or right.empty:
@@ -80,42 +135,29 @@ def block_scorer(key_cols: list[str], cand_col: str, out_cols: list[str], approx
             out[cand_col] = np.array([], dtype=np.int64)
             out["score"] = np.array([], dtype=np.float64)
             return out[out_cols]
-        right = right.sort_values("_cid", kind="stable").reset_index(drop=True)
-        qv = np.stack(left["_qf"].to_numpy()).astype(np.float64, copy=False)
         cv = np.stack(right["_cf"].to_numpy()).astype(np.float64, copy=False)
         cids = right["_cid"].to_numpy(np.int64)
-        ks = left["_k"].to_numpy(np.int64)
-        if approximate:
-            # float32 product picks oversample * k candidates per row; exact scores only for those.
-            pre = (qv.astype(np.float32) @ cv.astype(np.float32).T).astype(np.float64)
-            rows, cols, _ = best_per_row(pre, np.minimum(ks * oversample, cv.shape[0]), cids)
-        else:
-            # float64 product, then every candidate within the rounding bound of the k-th
-            # score: a superset of the exact top k, rescored exactly below.
-            pre = qv @ cv.T
-            n_cols = pre.shape[1]
-            kmax = int(min(ks.max(), n_cols))
-            if kmax < n_cols:
-                kth = np.partition(pre, n_cols - kmax, axis=1)[:, n_cols - kmax]
-                width = qv.shape[1]
-                eps = np.finfo(np.float64).eps
-                gamma = width * eps / (1 - width * eps)
-                bound = 4 * gamma * np.linalg.norm(qv, axis=1) * np.linalg.norm(cv, axis=1).max() + 1e-300
-                rows, cols = np.nonzero(pre >= (kth - bound)[:, None])
+        order = np.lexsort((cids, -np.linalg.norm(cv, axis=1)))
+        cv, cids = cv[order], cids[order]
+        parts = []
+        for at in range(0, len(left), chunk):
+            asked = left.iloc[at : at + chunk]
+            qv = np.stack(asked["_qf"].to_numpy()).astype(np.float64, copy=False)
+            ks = np.minimum(asked["_k"].to_numpy(np.int64), len(cids))
+            if approximate:
+                rows, cols = oversampled(qv, ks, cv, cids)
             else:
-                rows, cols = np.nonzero(np.ones(pre.shape, dtype=bool))
-        exact = pair_scores(qv[rows], cv[cols])
-        order = np.lexsort((cids[cols], -exact, rows))
-        rows, cols, exact = rows[order], cols[order], exact[order]
-        starts = np.searchsorted(rows, np.arange(len(ks)))
-        rank = np.arange(rows.size) - starts[rows]
-        keep = rank < np.minimum(ks, cv.shape[0])[rows]
-        rows, cols, rank, scores = rows[keep], cols[keep], rank[keep], exact[keep]
-        out = left.iloc[rows][key_cols].reset_index(drop=True)
-        out["rank"] = (rank + 1).astype(np.int32)
-        out[cand_col] = cids[cols]
-        out["score"] = scores
-        return out[out_cols]
+                rows, cols = contenders(qv, ks, cv, hidden_places(asked["_hidden"].to_numpy(), cids) if hides else None)
+            scores = pair_scores(qv[rows], cv[cols])
+            order, rank = ranked(rows, scores, cids[cols])
+            kept = rank < ks[rows[order]]
+            order, rank = order[kept], rank[kept]
+            out = asked.iloc[rows[order]][key_cols].reset_index(drop=True)
+            out["rank"] = (rank + 1).astype(np.int32)
+            out[cand_col] = cids[cols[order]]
+            out["score"] = scores[order]
+            parts.append(out[out_cols])
+        return pd.concat(parts, ignore_index=True)
 
     return block
 
@@ -124,18 +166,18 @@ def block_counts(n_queries: int, n_candidates: int, block_rows: int | None = Non
     """Number of query and candidate blocks.
 
     Each query is copied once per candidate block and each candidate once per
-    query block, so blocks are as large as the per-task score budget allows:
-    square by default, and a small side is kept whole in one block.
+    query block, so blocks are as large as the per-task budgets of scores and vectors
+    allow: square by default, and a small side is kept whole in one block.
     """
     if block_rows is not None:
         return max(1, math.ceil(n_queries / block_rows)), max(1, math.ceil(n_candidates / block_rows))
     side = BLOCK_ROWS
     if n_candidates <= side:
         bc = max(1, n_candidates)
-        bq = max(1, BLOCK_SCORES // bc)
+        bq = min(BLOCK_VECTORS, BLOCK_SCORES // bc)
     elif n_queries <= side:
         bq = max(1, n_queries)
-        bc = max(1, BLOCK_SCORES // bq)
+        bc = min(BLOCK_VECTORS, BLOCK_SCORES // bq)
     else:
         bq = bc = side
     return max(1, math.ceil(n_queries / bq)), max(1, math.ceil(n_candidates / bc))
@@ -153,6 +195,7 @@ def top_k_by_dot(
     block_rows: int | None = None,
     approximate: bool = False,
     oversample: int = 2,
+    hidden: DataFrame | None = None,
     n_queries: int | None = None,
     n_candidates: int | None = None,
 ) -> DataFrame:
@@ -164,6 +207,9 @@ def top_k_by_dot(
     ``group_cols + query_cols + rank, cand_col, score`` with rank 1 the highest
     score and equal scores ordered by ascending candidate id.
 
+    ``hidden`` lists pairs that are no answer, such as the items a user already has, by the
+    group, query and candidate columns. It is for exact search only.
+
     Within a block, a matrix product preselects candidates and only those are
     scored exactly (a left-to-right sum in double, as the SQL expression).
     Without ``approximate`` the preselection keeps every candidate within the
@@ -195,6 +241,14 @@ def top_k_by_dot(
         F.explode(F.sequence(F.lit(0), F.lit(qb - 1))).alias("_qb"),
     )
 
+    if hidden is not None:
+        if approximate:
+            raise ValueError("pairs can only be hidden from an exact search")
+        # Each pair travels only to the block that holds its candidate.
+        place = F.pmod(F.xxhash64(*group_cols, F.col(cand_col)), F.lit(cb)).cast("int").alias("_cb")
+        pairs = hidden.select(*key_cols, F.col(cand_col).cast("long").alias("_hid"), place).distinct()
+        q = q.join(pairs.groupBy(*key_cols, "_cb").agg(F.collect_list("_hid").alias("_hidden")), [*key_cols, "_cb"], "left")
+
     key_fields = [queries.schema[cname] for cname in key_cols]
     out_schema = T.StructType(
         [T.StructField(f.name, f.dataType, True) for f in key_fields]
@@ -206,7 +260,7 @@ def top_k_by_dot(
     )
     out_cols = [f.name for f in out_schema.fields]
 
-    block = block_scorer(key_cols, cand_col, out_cols, approximate, oversample)
+    block = block_scorer(key_cols, cand_col, out_cols, approximate, oversample, hidden is not None)
 
     grouped = (
         q.groupBy(*group_cols, "_qb", "_cb")

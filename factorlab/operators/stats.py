@@ -19,3 +19,11 @@ def column_stats(df: DataFrame, features: str = "features", by: list[str] = ())
         F.avg("value").alias("mean"),
         F.coalesce(F.var_samp("value"), F.lit(0.0)).alias("variance"),
     ).withColumn("dim", F.col("dim").cast("int"))
+
+
+def mean_vectors(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The mean of the ``features`` of each group, element by element, and their number as ``vectors``."""
+    first = rows.first()
+    width = len(first["features"]) if first else 0
+    mean = F.array(*[F.avg(F.get("features", F.lit(n))) for n in range(width)]).cast("array<double>")
+    return rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("vectors"), mean.alias("features"))
