@@ -2,13 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from factorlab.functions.vectors import dot
 from factorlab.operators import recommend as R
+from factorlab.operators import requests as Q
+from factorlab.operators.als import train_als
+from factorlab.operators.positions import with_position
+from factorlab.operators.separation import silhouettes
+from factorlab.operators.splits import holdout
 from factorlab.operators.stability import compare_fits
 from factorlab.plans import sql as _q
-from factorlab.plans.common import models, table, usable_ratings
+from factorlab.plans.common import models, table, usable_ratings, write_and_read
+from factorlab.plans.service import PARSED_REQUESTS, VALIDATED_REQUESTS, gate_table
+from factorlab.session import run_dir
 
 # A rating counts as late when it reached the table more than this long after it was given.
 LATE_AFTER_SECONDS = 2 * 24 * 3600
@@ -141,6 +149,80 @@ def segment_stability(spark: SparkSession, data_dir: str, factors: str = "seg")
     return out
 
 
+def holdout_ranking_quality(spark: SparkSession, data_dir: str, n: int = 10, liked: float = 4.0) -> DataFrame:
+    """How many held-out titles that users liked are in their ``n`` best items, and in the ``n`` most rated ones.
+
+    Each user's first ten ratings are held out and a factorization is fitted to the others. Both lists leave out what
+    a user has already rated. A model that finds no more than ``popular`` does is not worth serving.
+    """
+    rows = holdout(usable_ratings(spark, data_dir)).select("user_id", "item_id", "rating", "is_test")
+    rows = write_and_read(rows, run_dir(spark, "ranking_holdout"))
+    train = rows.where("not is_test")
+    users, items = train_als(train)
+    owned = write_and_read(train.select("user_id", "item_id").distinct(), run_dir(spark, "ranking_owned"))
+    order = [F.col("count").desc(), F.col("item_id").asc()]
+    places = write_and_read(with_position(train.groupBy("item_id").count(), order, "place").select("item_id", "place"), run_dir(spark, "ranking_places"))
+    tested = rows.where(F.col("is_test") & (F.col("rating") >= liked)).select("user_id", "item_id").distinct()
+    relevant = tested.join(owned, ["user_id", "item_id"], "left_anti").join(places, "item_id", "left_semi").join(owned, "user_id", "left_semi")
+    relevant = write_and_read(relevant, run_dir(spark, "ranking_relevant"))
+    judged = relevant.select("user_id").distinct()
+
+    listed = R.top_items(users.join(judged.withColumnRenamed("user_id", "id"), "id", "left_semi"), items, n, hidden=owned.join(judged, "user_id", "left_semi"))
+    by_model = relevant.join(listed.select("user_id", "item_id", F.lit(1).alias("model")), ["user_id", "item_id"], "left")
+    # An item's place in a user's list is its place among all items less those before it that the user has.
+    own = owned.join(judged, "user_id", "left_semi").withColumn("own", F.lit(1)).unionByName(relevant.withColumn("own", F.lit(0)))
+    before = F.sum("own").over(Window.partitionBy("user_id").orderBy("place"))
+    by_count = own.join(places, "item_id").withColumn("before", before).where("own = 0").select("user_id", "item_id", (F.col("place") - F.col("before") <= n).cast("int").alias("popular"))
+    names = ("model", "popular")
+    per_user = by_model.join(by_count, ["user_id", "item_id"]).groupBy("user_id").agg(F.count(F.lit(1)).alias("relevant"), *[F.coalesce(F.sum(x), F.lit(0)).alias(x) for x in names])
+    totals = per_user.agg(
+        F.count(F.lit(1)).alias("users"), F.coalesce(F.sum("relevant"), F.lit(0)).alias("relevant"),
+        F.array(*[F.struct(F.lit(x).alias("recommender"), F.coalesce(F.sum(x), F.lit(0)).alias("hits"), F.count_if(F.col(x) > 0).alias("served")) for x in names]).alias("lists"),
+    )
+    return totals.select("users", "relevant", F.inline("lists")).select(
+        "recommender", "users", "relevant", "hits", F.try_divide("hits", "relevant").alias("recall"), F.try_divide("served", "users").alias("hit_rate")
+    )
+
+
+def forecast_hindsight(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model version and month, how far forecasts were from the ratings that users gave afterwards.
+
+    Each forecast request is scored by the version that was in service when it came, so a later version changes no
+    earlier forecast. The outcome is the user's next rating of that title, if there is one.
+    """
+    m = models(spark, data_dir)
+    sides = [t.groupBy("model_name", "version").agg(F.max("saved_at").alias(f"{name}_at")) for name, t in (("user", m.user_factors), ("item", m.item_factors))]
+    saved = sides[0].join(sides[1], ["model_name", "version"]).groupBy("model_name").agg(F.collect_list(F.struct("version", F.greatest("user_at", "item_at").alias("at"))).alias("versions"))
+    asked = gate_table(spark, data_dir).where((F.col("route") == Q.FORECAST) & F.col("status").isin("ok", "unknown_id"))
+    asked = asked.select("request_id", "received_at", F.col("name").alias("model_name"), "user_id", "item_id").join(saved, "model_name")
+    in_service = F.array_max(F.filter("versions", lambda v: v["at"] <= F.col("received_at")))["version"]
+    asked = asked.withColumn("version", in_service).drop("versions")
+    u, i = (t.select("model_name", "version", f"{name}_id", F.col("features").cast("array<double>").alias(name)) for name, t in (("user", m.user_factors), ("item", m.item_factors)))
+    scored = asked.join(u, ["model_name", "version", "user_id"]).join(i, ["model_name", "version", "item_id"])
+    scored = write_and_read(scored.select("request_id", "received_at", "model_name", "version", "user_id", "item_id", dot(F.col("user"), F.col("item")).alias("score")), run_dir(spark, "past_forecasts"))
+    # Repeats of a rating are merged before they meet the requests for their pair.
+    pair = ["user_id", "item_id"]
+    given = usable_ratings(spark, data_dir).where("rated_at is not null").join(scored.select(*pair).distinct(), pair, "left_semi").groupBy(*pair, "rated_at").agg(F.min("rating").alias("rating"))
+    later = scored.select("request_id", "received_at", *pair).join(given, pair).where("rated_at > received_at")
+    outcomes = later.groupBy("request_id").agg(F.min_by("rating", "rated_at").alias("outcome"))
+    month = F.trunc(F.date_from_unix_date(F.floor(F.unix_seconds("received_at") / 86400).cast("int")), "month")
+    error = F.col("score") - F.col("outcome")
+    return scored.join(outcomes, "request_id", "left").groupBy("model_name", "version", month.alias("month")).agg(
+        F.count(F.lit(1)).alias("forecasts"), F.count("outcome").alias("judged"), F.sqrt(F.avg(error * error)).alias("rmse"), F.avg(error).alias("mean_error")
+    )
+
+
+def segment_separation(spark: SparkSession, data_dir: str, model: str = "seg") -> DataFrame:
+    """How clearly the saved user and item segments stand apart: mean silhouette of each and members that fit another better."""
+    m = models(spark, data_dir)
+    found = []
+    for name, side in (("seg_users", "user"), ("seg_items", "item")):
+        _, centers = m.load_centers(name)
+        own = silhouettes(m.factors(side, model).select("features"), centers)
+        found.append(own.groupBy("cluster").agg(F.count(F.lit(1)).alias("members"), F.avg("silhouette").alias("silhouette"), F.count_if(F.col("silhouette") < 0).alias("misplaced")).select(F.lit(name).alias("model_name"), "*"))
+    return found[0].unionByName(found[1])
+
+
 # ---------------------------------------------------------------------------
 # Each result stated in plain SQL (DuckDB, input tables as views); the tests compare the jobs with it
 # ---------------------------------------------------------------------------
@@ -192,3 +274,48 @@ LEFT JOIN top b ON b.user_id = a.user_id AND b.item_id = a.item_id AND b.version
 WHERE a.version = lo.new AND (SELECT count(*) FROM v) = 2
   AND a.user_id IN (SELECT user_id FROM top WHERE version = lo.old)
 GROUP BY a.user_id, lo.old, lo.new"""
+
+FORECAST_HINDSIGHT_SQL = _q.with_ctes(_q.LATEST_FACTORS, PARSED_REQUESTS, VALIDATED_REQUESTS, _q.CLEAN_RATINGS, f"""
+saved AS (
+  SELECT model_name, version, greatest(u.at, i.at) AS at
+  FROM (SELECT model_name, version, max(saved_at) AS at FROM user_factors GROUP BY ALL) u
+  JOIN (SELECT model_name, version, max(saved_at) AS at FROM item_factors GROUP BY ALL) i USING (model_name, version)
+),
+served AS (
+  SELECT v.request_id, v.received_at, v.name AS model_name, v.user_id, v.item_id, max(s.version) AS version
+  FROM validated v JOIN saved s ON s.model_name = v.name AND s.at <= v.received_at
+  WHERE v.route = '{Q.FORECAST}' AND v.status IN ('ok', 'unknown_id') GROUP BY ALL
+),
+scored AS (
+  SELECT s.*, {_q.dot("CAST(u.features AS DOUBLE[])", "CAST(i.features AS DOUBLE[])")} AS score
+  FROM served s JOIN user_factors u USING (model_name, version, user_id) JOIN item_factors i USING (model_name, version, item_id)
+),
+judged AS (
+  SELECT *, (SELECT c.rating FROM clean c WHERE c.user_id = s.user_id AND c.item_id = s.item_id AND c.rated_at > s.received_at
+             ORDER BY c.rated_at, c.rating LIMIT 1) AS outcome
+  FROM scored s
+)""", body="""
+SELECT model_name, version, CAST(date_trunc('month', received_at) AS DATE) AS month, count(*) AS forecasts, count(outcome) AS judged,
+       sqrt(avg((score - outcome) * (score - outcome))) AS rmse, avg(score - outcome) AS mean_error
+FROM judged GROUP BY ALL""")
+
+SEGMENT_SEPARATION_SQL = _q.with_ctes(_q.LATEST_FACTORS, _q.LATEST_CENTERS, f"""
+vectors AS (
+  SELECT 'seg_users' AS segments, id, features FROM latest_users WHERE model_name = 'seg'
+  UNION ALL SELECT 'seg_items', id, features FROM latest_items WHERE model_name = 'seg'
+),
+placed AS (
+  SELECT v.segments, v.id, v.features, {_q.nearest("v.features", "l.centers")}.c AS cluster
+  FROM vectors v JOIN center_lists l ON l.model_name = v.segments
+),
+apart AS (
+  SELECT a.segments, a.id, a.cluster, b.cluster AS other, sum({_q.sq_dist("a.features", "b.features")}) AS total, count(*) AS n
+  FROM placed a JOIN placed b USING (segments) GROUP BY ALL
+),
+sides AS (
+  SELECT segments, id, cluster, max(total / nullif(n - 1, 0)) FILTER (WHERE other = cluster) AS a, min(total / n) FILTER (WHERE other <> cluster) AS b
+  FROM apart GROUP BY ALL
+),
+judged AS (SELECT *, CASE WHEN a IS NULL OR b IS NULL OR greatest(a, b) = 0 THEN 0 ELSE (b - a) / greatest(a, b) END AS s FROM sides)""", body="""
+SELECT segments AS model_name, cluster, count(*) AS members, avg(s) AS silhouette, count(*) FILTER (WHERE s < 0) AS misplaced
+FROM judged GROUP BY ALL""")

@@ -9,7 +9,7 @@ from factorlab.operators import cluster as C
 from factorlab.operators import requests as Q
 from factorlab.plans import sql as _q
 from factorlab.plans.common import models
-from factorlab.plans.service import FORECAST_REQUESTS_SQL, KMEANS_PREDICT_REQUESTS_SQL, validation_inputs
+from factorlab.plans.service import FORECAST_REQUESTS_SQL, KMEANS_PREDICT_REQUESTS_SQL, REQUEST_VALIDATION_SQL, validation_inputs
 from factorlab.session import job_dir
 from factorlab.sources import lines as L
 from factorlab.sources.models import centers_array
@@ -99,6 +99,35 @@ def request_stream_answers(spark: SparkSession, data_dir: str, source: str | Non
     return spark.read.parquet(f"{state}/answers").select(*ANSWER_COLUMNS)
 
 
+def request_traffic(spark: SparkSession, counts: str) -> DataFrame:
+    """Requests by hour, route and status as counted so far; can be read while the stream runs."""
+    rows = spark.read.schema("hour timestamp, route string, status string, requests bigint").parquet(counts)
+    return rows.groupBy("hour", "route", "status").agg(F.sum("requests").alias("requests"))
+
+
+def request_traffic_stream(spark: SparkSession, data_dir: str, source: str | None = None, max_files: int | None = None) -> DataFrame:
+    """Count requests by hour, route and outcome while the log arrives, to notice failing callers or a missing model early.
+
+    A request delivered twice counts once, and one that comes late corrects its hour. Each batch's counts go to a folder of
+    its own, which a restart from the checkpoint writes again, so no request is lost or counted twice.
+    Outcomes depend on the models and files saved when the run starts.
+    """
+    src = source or table_path(data_dir, "api_requests")
+    schema = read_table(spark, data_dir, "api_requests").schema if source is None else spark.read.parquet(src).schema
+    state = job_dir(spark, "request_traffic_stream", src)
+    counts = f"{state}/counts"
+    unique = read_parquet_stream(spark, src, schema, max_files).dropDuplicates(["request_id"])
+    judged = Q.validate_requests(Q.parse_requests(unique), *validation_inputs(spark, data_dir))
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("received_at") / 3600) * 3600)
+
+    def count(batch: DataFrame, number: int) -> None:
+        batch.groupBy("hour", "route", "status").agg(F.count(F.lit(1)).alias("requests")).write.mode("overwrite").parquet(f"{counts}/batch={number}")
+
+    rows = judged.select(hour.alias("hour"), "route", "status")
+    run_all([rows.writeStream.foreachBatch(count).option("checkpointLocation", f"{state}/_checkpoints/counts").trigger(availableNow=True).start()])
+    return request_traffic(spark, counts)
+
+
 # ---------------------------------------------------------------------------
 # What each stream's final table holds, stated in plain SQL (DuckDB, input tables as views)
 # ---------------------------------------------------------------------------
@@ -122,3 +151,7 @@ FROM ({FORECAST_REQUESTS_SQL})
 UNION ALL
 SELECT request_id, '/kmeans/predict', model_name, version, CAST(NULL AS DOUBLE), cluster, sq_dist
 FROM ({KMEANS_PREDICT_REQUESTS_SQL})"""
+
+REQUEST_TRAFFIC_STREAM_SQL = f"""
+SELECT date_trunc('hour', received_at) AS hour, route, status, count(*) AS requests
+FROM ({REQUEST_VALIDATION_SQL}) GROUP BY ALL"""
