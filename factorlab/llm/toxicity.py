@@ -191,7 +191,7 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, *, examples: int = EXAM
     text, and ``evidence`` lists the three nearest examples
     as ``doc_id, cosine, toxic``. Null and empty texts, and texts without any term, get the rate of such
     examples. Null labels are ignored. Without examples of both labels all scores are 0. An example that is
-    scored itself may be its own neighbour. Repeated rows are scored alike; other columns are ignored.
+    scored itself is not its own neighbour, so its own label has no vote. Repeated rows are scored alike; other columns are ignored.
     """
     spark, kind = docs.sparkSession, docs.schema["doc_id"].dataType.simpleString()
     texts = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row_key"), F.coalesce("text", F.lit("")).alias("text"))
@@ -220,17 +220,19 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, *, examples: int = EXAM
 
     def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fit = index.value
+        places = {doc_id: i for i, doc_id in enumerate(fit.ids)} if fit else {}
         for batch in batches:
             known = {}  # many documents hold the same few terms
-            pairs = [(tuple(t), tuple(c)) for t, c in zip(batch["terms"].to_pylist(), batch["counts"].to_pylist())]
-            for terms, counts in set(pairs):
+            own_places = [places.get(doc_id, -1) for doc_id in batch["doc_id"].to_pylist()]
+            pairs = [(tuple(t), tuple(c), i) for t, c, i in zip(batch["terms"].to_pylist(), batch["counts"].to_pylist(), own_places)]
+            for terms, counts, itself in set(pairs):
                 if fit is None:
-                    known[terms, counts] = 0.0, []
+                    known[terms, counts, itself] = 0.0, []
                     continue
                 own = np.array(terms, np.int64)
-                best, near = fit.nearest(own, fit.vector(own, np.array(counts, np.int64)))
+                best, near = fit.nearest(own, fit.vector(own, np.array(counts, np.int64)), but=itself)
                 shown = [{"doc_id": fit.ids[i], "cosine": float(c), "toxic": int(fit.labels[i])} for i, c in zip(best[:3], near[:3])]
-                known[terms, counts] = fit.probability(fit.vote(best, near)), shown
+                known[terms, counts, itself] = fit.probability(fit.vote(best, near)), shown
             score, evidence = [known[p][0] for p in pairs], [known[p][1] for p in pairs]
             own = pa.list_(pa.struct([("doc_id", batch.schema.field("doc_id").type), ("cosine", pa.float64()), ("toxic", pa.int32())]))
             yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["row_key"], pa.array(score, pa.float64()), pa.array(evidence, own)], ["doc_id", "row_key", "score", "evidence"])

@@ -34,6 +34,8 @@ def test_held_out_documents_are_told_apart(spark):
         texts.append(" ".join(own))
     table = docs(spark, texts)
     labels = table.where("doc_id >= 300").select("doc_id", (F.col("doc_id") % 6 == 0).cast("int").alias("toxic"))
-    got = {r["doc_id"]: r for r in score_toxicity(table, labels).where("doc_id < 300").collect()}
+    rows = score_toxicity(table, labels).collect()
+    assert all(r["doc_id"] != e["doc_id"] for r in rows for e in r["evidence"]), "an example has no vote on itself"
+    got = {r["doc_id"]: r for r in rows if r["doc_id"] < 300}
     assert all((got[i]["score"] >= 0.5) == (i % 6 == 0) and 0 <= got[i]["score"] <= 1 for i in range(300))
     assert all(e["toxic"] == 1 and e["doc_id"] >= 300 for e in got[0]["evidence"]) and got[0]["evidence"]
