@@ -17,6 +17,20 @@ def ascii_lower(text: Column) -> Column:
 
 # Packs word lists and hash keys, most of what is stored, clearly smaller than the default does.
 CODEC = "zstd"
+# Has Spark delete a query's shuffle files when it ends. What is written needs them no longer.
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def _write(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to ``path`` and read it back; its shuffle files don't stay on the executors' disks."""
+    conf = df.sparkSession.conf
+    before = conf.get(CLEANUP, None)
+    conf.set(CLEANUP, "true")
+    try:
+        df.write.option("compression", CODEC).parquet(path)
+    finally:
+        conf.unset(CLEANUP) if before is None else conf.set(CLEANUP, before)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -24,9 +38,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
     Later steps then start from files that every executor can read, whichever executors are lost.
     """
-    path = run_dir(df.sparkSession, name)
-    df.write.option("compression", CODEC).parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return _write(df, run_dir(df.sparkSession, name))
 
 
 class Workspace:
@@ -39,9 +51,7 @@ class Workspace:
 
     def store(self, df: DataFrame) -> DataFrame:
         self.count += 1
-        path = f"{self.root}/{self.count}"
-        df.write.option("compression", CODEC).parquet(path)
-        return self.spark.read.schema(df.schema).parquet(path)
+        return _write(df, f"{self.root}/{self.count}")
 
     def close(self) -> None:
         """Delete the folders that this object wrote."""
