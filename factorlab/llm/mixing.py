@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from factorlab.llm.storage import stored
+from factorlab.llm.storage import packed, stored, unpacked
 
 # Passes over the documents that may still fill a source's target, and the parts into which each
 # pass divides a source to find where its share ends.
@@ -47,18 +47,19 @@ def mix(docs: DataFrame, *, weights: tuple[float, ...] = (5, 2, 1), most: float
     certain. The rest is a sample without replacement, with inclusion probability p = r - floor(r)
     for its documents: they are ranked by u / (1 - u) over p / (1 - p), u drawn from a hash, and
     taken in that order as long as they fit the words that remain. Documents too long for what
-    remains are passed over, in up to ``PASSES`` passes, so a source ends within a short document
-    of its target where it has short ones.
+    remains are passed over, in up to ``PASSES`` passes. Then one more copy of one document is taken
+    where that brings the source nearer to its target, even beyond it, which matters to sources of few
+    or long documents. No document is taken more than ``most`` times.
 
     Returns ``docs`` with ``size, source_size, target, copies, taken``, ``taken`` being
-    ``copies * size``; columns of these names are replaced. Null texts have size 0. Rows equal in
+    ``copies * size``; columns of these names are replaced, and any others stay. Null texts have size 0. Rows equal in
     ``doc_id`` and text share a draw and are taken alike, null ids and sources count as values, and
     an empty table gives an empty result. A source's place is found from sums over ``PARTS`` parts
     of the ranking, so no source is ever gathered in one task; only the table of sources is.
     """
     added = ["size", "source_size", "target", "copies", "taken"]
     draw = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) + 0.5) / float(1 << 53)
-    sized = docs.drop(*added).withColumns({"size": word_count(F.col("text")), "draw": draw})
+    sized = docs.select(packed(docs, *added).alias("row"), "source", word_count(F.col("text")).alias("size"), draw.alias("draw"))
     narrow = stored(sized.select("source", "size", "draw"), "mix_sizes")
     totals = narrow.groupBy("source").agg(F.sum("size").alias("source_size"))
     plan = source_targets(totals, weights, most).withColumn("whole", F.floor(F.col("target") / F.greatest("source_size", F.lit(1))))
@@ -66,16 +67,40 @@ def mix(docs: DataFrame, *, weights: tuple[float, ...] = (5, 2, 1), most: float
     plan = stored(plan.withColumns({"p": part, "room": F.col("target") - F.col("whole") * F.col("source_size"), "cuts": F.lit(None).cast("array<struct<after:double,upto:double,room:double>>")}), "mix_plan")
     for _ in range(PASSES):
         plan = stored(_next_cut(narrow, plan), "mix_plan")
-    chosen = F.exists("cuts", lambda c: (F.col("rank") > c["after"]) & (F.col("rank") <= c["upto"]) & (F.col("size") <= c["room"]))
-    copies = (F.col("whole") + F.coalesce(chosen, F.lit(False)).cast("long")).cast("long")
-    key = plan.select(F.col("source").alias("mix_source"), "source_size", "target", "whole", "p", "cuts")
-    return (
+    plan = stored(_last_copy(narrow, plan, most), "mix_plan")
+    last = F.coalesce((F.col("draw") == F.col("last.draw")) & (F.col("size") == F.col("last.size")), F.lit(False))
+    key = plan.select(F.col("source").alias("mix_source"), "source_size", "target", "whole", "p", "cuts", "last")
+    out = (
         sized.join(key, F.col("source").eqNullSafe(F.col("mix_source")))
         .withColumn("rank", pareto_rank())
-        .withColumn("copies", copies)
+        .withColumn("copies", _copies() + last.cast("long"))
         .withColumn("taken", F.col("copies") * F.col("size"))
-        .select(*[c for c in docs.columns if c not in added], *added)
     )
+    return out.select(*unpacked(out, "row"), *added)
+
+
+def _copies() -> Column:
+    """Certain copies of a document, and one more if its source's sample holds it."""
+    chosen = F.exists("cuts", lambda c: (F.col("rank") > c["after"]) & (F.col("rank") <= c["upto"]) & (F.col("size") <= c["room"]))
+    return (F.col("whole") + F.coalesce(chosen, F.lit(False)).cast("long")).cast("long")
+
+
+def _last_copy(narrow: DataFrame, plan: DataFrame, most: float) -> DataFrame:
+    """Add ``last``, the document of which one more copy brings each source nearest to its target.
+
+    Null where none brings it nearer. Equal rows are taken together, so they count together.
+    """
+    key = plan.select(F.col("source").alias("s"), "whole", "p", "cuts", "room")
+    nearer = (
+        narrow.join(key, F.col("source").eqNullSafe(F.col("s")))
+        .withColumn("rank", pareto_rank())
+        .where((F.col("size") > 0) & (F.col("size") < 2 * F.col("room")) & (_copies() + 1 <= most))
+        .groupBy("s", "draw", "size")
+        .agg(F.sum("size").alias("words"), F.first("room").alias("room"))
+        .where("words < 2 * room")
+    )
+    best = nearer.groupBy("s").agg(F.min(F.struct(F.abs(F.col("room") - F.col("words")).alias("gap"), "draw", "size")).alias("last"))
+    return plan.join(best, F.col("source").eqNullSafe(F.col("s")), "left").drop("s")
 
 
 def pareto_rank() -> Column:

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from factorlab.llm.storage import Workspace, stored
+from factorlab.llm.storage import Workspace, packed, stored, unpacked
 
 # Hash bits added at once where the directory needs more depth.
 STEP_BITS = 6
@@ -60,30 +60,43 @@ def shard(docs: DataFrame, *, limit: int = 256 << 20, overhead: int = 64) -> Dat
     ``doc_id`` and text: a bucket over the limit is split on the next bit until each part fits, so
     hot sources and keys spread like any others and a larger corpus deepens the directory only where
     it grew. Rows equal in both share a hash that no bit can part; a bucket of only such rows is cut
-    by their place in the input instead.
+    into as few shards as can hold them.
 
-    Returns ``docs`` with ``bytes`` and ``shard``, replacing columns of these names. ``shard`` is the
-    bucket's hash prefix in binary, with the number of the cut where equal rows were cut. A single
-    document over the limit has a shard of its own. Nulls count as values or as empty text; an empty
-    table gives an empty result.
+    Returns ``docs`` with ``bytes`` and ``shard``, replacing columns of these names; any others stay,
+    whatever their names. ``shard`` is the bucket's hash prefix in binary, with the number of the cut
+    where equal rows were cut. A single document over the limit, however long, has a shard of its own.
+    Nulls count as values or as empty text; an empty table gives an empty result.
     """
-    rows = docs.drop("bytes", "shard").withColumns({
-        "hash": F.xxhash64("doc_id", "text"),
-        "bytes": (F.coalesce(F.octet_length("text"), F.lit(0)) + overhead).cast("long"),
-    })
+    rows = docs.select(
+        packed(docs, "bytes", "shard").alias("row"),
+        F.xxhash64("doc_id", "text").alias("hash"),
+        (F.coalesce(F.octet_length("text"), F.lit(0)) + overhead).cast("long").alias("bytes"),
+    )
     buckets = directory(stored(rows.select("hash", "bytes"), "shard_sizes"), limit)
-    shallow = buckets.agg(F.min("depth")).first()[0] or 0
+    shallow, cuts = buckets.agg(F.min("depth"), F.max((F.col("bytes") > limit) & (F.col("rows") > 1))).first()
+    shallow = shallow or 0
     # Documents find the few buckets below their first bits, and among these the one they are in.
     near = buckets.withColumn("near", F.expr(f"shiftright(prefix, depth - {shallow})")).groupBy("near").agg(
-        F.collect_list(F.struct("depth", "prefix", (F.col("bytes") > limit).alias("cut"))).alias("buckets")
+        F.collect_list(F.struct("depth", "prefix", ((F.col("bytes") > limit) & (F.col("rows") > 1)).alias("cut"))).alias("buckets")
     )
     own = F.filter("buckets", lambda b: _prefix(b["depth"]) == b["prefix"])[0]
     name = F.when(F.col("own.depth") == 0, F.lit("all")).otherwise(F.lpad(F.bin("own.prefix"), F.col("own.depth"), F.lit("0")))
-    place = F.floor(F.col("place") / F.greatest(F.floor(F.lit(limit) / F.col("bytes")), F.lit(1)))
-    return (
-        rows.withColumn("place", F.monotonically_increasing_id())
-        .join(stored(near, "shard_buckets"), _prefix(shallow) == F.col("near"))
-        .withColumn("own", own)
-        .withColumn("shard", F.when(F.col("own.cut"), F.concat_ws("-", name, place)).otherwise(name))
-        .select(*[c for c in docs.columns if c not in ("bytes", "shard")], "bytes", "shard")
-    )
+    placed = rows.join(stored(near, "shard_buckets"), _prefix(shallow) == F.col("near")).withColumn("own", own).withColumn("shard", name)
+    out = placed.select("row", "bytes", "shard")
+    if cuts:
+        out = placed.where(~F.col("own.cut")).select("row", "bytes", "shard").unionByName(_cut(placed.where("own.cut"), limit))
+    return out.select(*unpacked(out, "row"), "bytes", "shard")
+
+
+def _cut(rows: DataFrame, limit: int) -> DataFrame:
+    """Number the equal rows of each bucket and cut them into shards that fit ``limit``.
+
+    Rows are numbered within the part of the input that they lie in, and parts are shifted by the
+    counts of those before, so that no task gathers all copies of a text.
+    """
+    copies = stored(rows.select("row", "bytes", "shard", F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("id")), "shard_copies")
+    before = Window.partitionBy("shard").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = copies.groupBy("shard", "part").agg(F.count(F.lit(1)).alias("n")).select("shard", "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
+    place = F.col("start") + F.row_number().over(Window.partitionBy("shard", "part").orderBy("id")) - 1
+    number = F.floor(place / F.greatest(F.floor(F.lit(limit) / F.col("bytes")), F.lit(1)))
+    return copies.join(starts, ["shard", "part"]).withColumn("number", number).select("row", "bytes", F.concat_ws("-", "shard", "number").alias("shard"))

@@ -15,6 +15,16 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(F.coalesce(text, F.lit("")), _UPPER, _LOWER)
 
 
+def packed(docs: DataFrame, *replaced: str) -> Column:
+    """All columns of ``docs`` but ``replaced`` as one, so that none can clash with a job's own columns."""
+    return F.struct(*[docs[f"`{c}`"] for c in docs.columns if c not in replaced])
+
+
+def unpacked(rows: DataFrame, column: str) -> list[Column]:
+    """The columns that ``packed`` put into ``column``."""
+    return [F.col(column).getField(c).alias(c) for c in rows.schema[column].dataType.names]
+
+
 # Packs word lists and hash keys, most of what is stored, clearly smaller than the default does.
 CODEC = "zstd"
 # Has Spark delete a query's shuffle files when it ends. What is written needs them no longer.

@@ -57,3 +57,16 @@ def test_inclusion_follows_the_share_not_the_length(spark):
     table = docs(spark, ["w " * (1 + i % 50) for i in range(4000)], sources=["a", "b"] * 2000)
     got = mix(table, weights=(3, 1)).groupBy("source", (F.col("size") > 25).alias("long")).agg(F.avg("copies").alias("n")).collect()
     assert all(abs(r["n"] - (1.5 if r["source"] == "a" else 0.5)) < 0.07 for r in got)
+
+
+def test_sources_of_one_document_end_as_near_as_they_can(spark):
+    got = mix(docs(spark, ["w " * 1000] * 3, sources=["a", "b", "c"])).orderBy("source").collect()
+    assert [round(r["target"]) for r in got] == [1875, 750, 375]
+    assert [r["taken"] for r in got] == [2000, 1000, 0]
+
+
+def test_columns_named_like_the_steps_stay(spark):
+    names = ["p", "whole", "cuts", "draw", "rank", "room", "row", "last", "mix_source"]
+    table = docs(spark, ["w " * 10] * 6, sources=["a", "b"] * 3).withColumns({n: F.lit(n) for n in names})
+    got = mix(table)
+    assert all(r[n] == n for r in got.collect() for n in names) and got.columns[: len(table.columns)] == table.columns

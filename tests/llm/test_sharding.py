@@ -24,3 +24,17 @@ def test_equal_rows_and_single_large_documents(spark):
 
 def test_a_small_table_is_one_shard(spark):
     assert {r["shard"] for r in shard(docs(spark, ["a", "b"])).collect()} == {"all"}
+
+
+def test_equal_rows_fill_as_few_shards_as_can_hold_them(spark):
+    table = docs(spark, [str(i) for i in range(3000)] + ["same"] * 1000, ids=[*range(3000)] + [-1] * 1000).repartition(7)
+    got = shard(table, limit=6800).where("text = 'same'").groupBy("shard").count().collect()
+    assert sum(r["count"] for r in got) == 1000 and len(got) == 10
+
+
+def test_columns_named_like_the_steps_stay(spark):
+    names = ["near", "buckets", "hash", "place", "own", "row", "part", "id"]
+    table = docs(spark, ["a"] * 300 + ["b", None], ids=[1] * 300 + [2, 3]).withColumns({n: F.lit(n) for n in names})
+    for limit in (1 << 20, 650):
+        got = shard(table, limit=limit).collect()
+        assert len(got) == 302 and all(r[n] == n for r in got for n in names)
