@@ -18,10 +18,10 @@ from pyspark.sql import types as T
 
 from factorlab.functions.vectors import checked_dot
 
-# Scores that one block of queries and candidates stands for, the side of a square block, and the most vectors
-# of one side that a task receives.
-BLOCK_SCORES = 16 * 1024 * 1024
-BLOCK_ROWS = 4096
+# Blocks that a search is cut into if each then has between the least and the most scores, and the most vectors of one side
+# that a task receives.
+BLOCKS = 64
+BLOCK_SCORES, MOST_BLOCK_SCORES = 16 * 1024 * 1024, 8 * 1024 * 1024 * 1024
 BLOCK_VECTORS = 256 * 1024
 # Queries and candidates whose scores a task holds at a time.
 QUERY_CHUNK, TILE = 4096, 512
@@ -166,21 +166,17 @@ def block_counts(n_queries: int, n_candidates: int, block_rows: int | None = Non
     """Number of query and candidate blocks.
 
     Each query is copied once per candidate block and each candidate once per
-    query block, so blocks are as large as the per-task budgets of scores and vectors
-    allow: square by default, and a small side is kept whole in one block.
+    query block, and a query's best leave each candidate block. So blocks grow with the input, which
+    keeps these copies in proportion to it until a task holds all it may, and they
+    are wider in candidates than in queries. A small side is kept whole in one block.
     """
     if block_rows is not None:
         return max(1, math.ceil(n_queries / block_rows)), max(1, math.ceil(n_candidates / block_rows))
-    side = BLOCK_ROWS
-    if n_candidates <= side:
-        bc = max(1, n_candidates)
-        bq = min(BLOCK_VECTORS, BLOCK_SCORES // bc)
-    elif n_queries <= side:
-        bq = max(1, n_queries)
-        bc = min(BLOCK_VECTORS, BLOCK_SCORES // bq)
-    else:
-        bq = bc = side
-    return max(1, math.ceil(n_queries / bq)), max(1, math.ceil(n_candidates / bc))
+    nq, nc = max(1, n_queries), max(1, n_candidates)
+    scores = min(max(BLOCK_SCORES, nq * nc // BLOCKS), MOST_BLOCK_SCORES)
+    bc = min(nc, BLOCK_VECTORS, max(4 * math.isqrt(scores), scores // nq))
+    bq = min(nq, BLOCK_VECTORS, max(1, scores // bc))
+    return math.ceil(nq / bq), math.ceil(nc / bc)
 
 
 def top_k_by_dot(

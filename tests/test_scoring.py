@@ -148,3 +148,14 @@ def test_approximate_top_k_recall_and_exact_scores(spark):
         hits += r["item_id"] in {i for i, _ in exact[r["user_id"]]}
     assert len(approx) == 600
     assert hits / 600 >= 0.95
+
+
+def test_copies_of_vectors_grow_in_proportion_to_the_input():
+    def copies(queries, candidates):
+        query_blocks, candidate_blocks = R.block_counts(queries, candidates)
+        return queries * candidate_blocks + candidates * query_blocks
+
+    assert R.block_counts(100, 50) == (1, 1)
+    small, large = copies(20_000, 40_000), copies(400_000, 800_000)
+    assert large <= 2 * 20 * small
+    assert R.block_counts(2_000_000, 300_000)[1] == 2
