@@ -6,7 +6,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from factorlab.llm.batches import chunks
-from factorlab.llm.packing import WordTokenizer, binary_pieces, pack
+from factorlab.llm.packing import WordTokenizer, _tokenizer, binary_pieces, pack
 
 from tests.llm.data import docs
 
@@ -44,3 +44,15 @@ def test_words_beyond_ascii_stay_whole_in_every_part():
     tokenizer = WordTokenizer(open(PATH, "rb").read())
     got = [ids.tolist() for _, part in chunks(texts, 200) for ids in tokenizer.encode(part)]
     assert got == [e.ids for e in tokenizer.tokenizer.encode_batch(texts.to_pylist(), add_special_tokens=False)]
+
+
+def test_workers_keep_no_words_after_a_task(spark):
+    assert pack(docs(spark, ["some words to keep"] * 64), PATH).count() == 2 * 64
+    with open(PATH, "rb") as file:
+        vocabulary = spark.sparkContext.broadcast(file.read())
+
+    def kept(batches):
+        for _ in batches:
+            yield pa.RecordBatch.from_pydict({"n": [len(_tokenizer(vocabulary.value).place)]})
+
+    assert {r["n"] for r in spark.range(0, 64, 1, 16).mapInArrow(kept, "n long").collect()} == {0}
